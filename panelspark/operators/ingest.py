@@ -175,13 +175,23 @@ def parse_phrases(raw: DataFrame) -> DataFrame:
 
 
 def clean_phrases(parsed: DataFrame) -> DataFrame:
-    """One row per distinct sentence: greatest agreement, its most frequent label, line count."""
+    """One row per distinct sentence: greatest agreement, its most frequent label, line count.
+
+    ``first_phrase_id`` (the least id among its valid lines) identifies the
+    sentence for content-blind sampling.
+    """
     valid = parsed.where(F.col("reason").isNull())
-    counted = valid.groupBy("sentence", "agreement", "label").agg(F.count(F.lit(1)).alias("_c"))
+    counted = valid.groupBy("sentence", "agreement", "label").agg(
+        F.count(F.lit(1)).alias("_c"), F.min("phrase_id").alias("_id")
+    )
     best = F.min(F.struct((-F.col("agreement")).alias("_na"), (-F.col("_c")).alias("_nc"), F.col("label").alias("_l")))
-    out = counted.groupBy("sentence").agg(best.alias("_b"), F.sum("_c").alias("n_lines"))
+    out = counted.groupBy("sentence").agg(best.alias("_b"), F.sum("_c").alias("n_lines"), F.min("_id").alias("first_phrase_id"))
     return out.select(
-        "sentence", F.col("_b._l").alias("label"), (-F.col("_b._na")).cast("int").alias("agreement"), F.col("n_lines").cast("long")
+        "sentence",
+        F.col("_b._l").alias("label"),
+        (-F.col("_b._na")).cast("int").alias("agreement"),
+        F.col("n_lines").cast("long"),
+        "first_phrase_id",
     )
 
 
