@@ -156,3 +156,47 @@ def predict_expr(coefs: dict, window: str, zcols: Sequence[str]) -> Column:
         cond = F.col(window) == F.lit(w)
         expr = F.when(cond, val) if expr is None else expr.when(cond, val)
     return expr
+
+
+def fit_svr(
+    df: DataFrame,
+    window: str,
+    zcols: Sequence[str],
+    target: str,
+    epsilon: float = 0.01,
+    lam: float = 1e-3,
+    max_steps: int = 25,
+    tol: float = 1e-10,
+) -> dict:
+    """Linear support-vector regression with squared epsilon-insensitive loss, per window.
+
+    Minimises ``(1/n) sum max(0, |y - a - z b| - epsilon)^2 + (lam / 2) |b|^2``
+    (intercept unpenalised) by active-set Newton steps: with the rows outside
+    the epsilon tube fixed, the objective is a least-squares problem on the
+    targets ``y - sign(r) epsilon``, whose Gram sums Spark aggregates in one
+    pass.  Steps repeat until the coefficients stop moving.
+    """
+    zcols = list(zcols)
+    k = len(zcols)
+    counts = {r[window]: r["n"] for r in df.groupBy(window).agg(F.count(F.lit(1)).alias("n")).collect()}
+    theta = {w: np.zeros(k + 1) for w in counts}
+    for _ in range(max_steps):
+        r = F.col(target) - predict_expr({w: (t[0], t[1:]) for w, t in theta.items()}, window, zcols)
+        shifted = df.withColumn("_t", F.col(target) - F.signum(r) * F.lit(epsilon)).where(F.abs(r) > F.lit(epsilon))
+        grams = gram(shifted, window, zcols, "_t")
+        moved = 0.0
+        for w, n in counts.items():
+            g = grams.get(w)
+            if g is None:
+                continue
+            xx = np.zeros((k + 1, k + 1))
+            xx[0, 0], xx[0, 1:], xx[1:, 0], xx[1:, 1:] = g.n, g.zsum, g.zsum, g.zz
+            xt = np.concatenate([[g.ysum], g.zy])
+            reg = np.eye(k + 1) * (n * lam / 2.0)
+            reg[0, 0] = 0.0
+            new = np.linalg.solve(xx + reg, xt)
+            moved = max(moved, float(np.max(np.abs(new - theta[w]))))
+            theta[w] = new
+        if moved < tol:
+            break
+    return {w: (float(t[0]), t[1:]) for w, t in theta.items()}

@@ -105,6 +105,33 @@ def fit_bounds(df: DataFrame, cols: Sequence[str], method: str = "Percentile", b
     raise ValueError(f"unknown outlier method {method!r}; expected one of {METHODS}")
 
 
+def fit_all_bounds(df: DataFrame, cols: Sequence[str], lo: float = 0.1, hi: float = 0.9, n_mad: float = 5, n_sigma: float = 3, **kw) -> DataFrame:
+    """Percentile, MAD and Sigma bounds in one long table ``(factor, method, lower, upper)``.
+
+    The percentile bounds and the MAD median come from one exact-quantile
+    pass; the MAD deviation median needs a second.
+    """
+    _check_fraction(lo, hi)
+    _check_multiplier(n_mad)
+    _check_multiplier(n_sigma)
+    values = long_values(df, cols)
+    q = quantiles(values, ["factor"], "value", {"lower": lo, "upper": hi, "median": 0.5}, **kw).select("factor", "lower", "upper", "median")
+    dev = values.join(q.select("factor", "median"), "factor").select(
+        "factor", "median", F.abs(F.col("value") - F.col("median")).alias("dev")
+    )
+    mad = quantiles(dev, ["factor"], "dev", {"mad": 0.5}, **kw).select("factor", "mad")
+    mad_b = q.join(mad, "factor").select(
+        "factor",
+        F.lit("MAD").alias("method"),
+        (F.col("median") - F.lit(float(n_mad)) * F.col("mad")).alias("lower"),
+        (F.col("median") + F.lit(float(n_mad)) * F.col("mad")).alias("upper"),
+    )
+    pct = q.select("factor", F.lit("Percentile").alias("method"), "lower", "upper")
+    sig = sigma_bounds(df, cols, n_sigma).select("factor", F.lit("Sigma").alias("method"), "lower", "upper")
+    names = df.sparkSession.createDataFrame([(c, m) for c in cols for m in METHODS], "factor string, method string")
+    return names.join(pct.unionByName(mad_b).unionByName(sig), ["factor", "method"], "left")
+
+
 def _kw(params: dict) -> dict:
     return {k: params[k] for k in ("accuracy", "exact_below") if k in params}
 

@@ -14,13 +14,14 @@ Here each requested position is found in two steps:
    each value's exact rank range, and the value whose range holds the target
    position is the answer.
 
-Groups of at most ``exact_below`` values skip the sketch and use an unbounded
-bracket.  If a sketch bracket ever misses its position, that group is
-recomputed with an unbounded bracket.  The result is exact either way.
-
-The result (one row per group) is materialised with a reliable checkpoint
-in the session's checkpoint folder; the narrow value table is persisted
-only while the passes run.
+Groups of at most ``exact_below`` values skip all of this: their values are
+sorted as one bounded array per group and the positions are read directly.
+If a sketch bracket ever misses its position, that group is recomputed with
+an unbounded bracket.  The result is exact either way.
+
+The per-group result is small (one row per group) and is persisted; the
+narrow value table is persisted only while the passes run, and bracket
+results of large groups are checkpointed to the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.sources.store import ensure_checkpoint_dir
+from panelspark.sources.store import checkpointed, ensure_checkpoint_dir
 
 PositionFn = Callable[[Column], Column]
 
@@ -110,28 +111,39 @@ def _order_statistics(vals: DataFrame, keys: list[str], targets: dict, accuracy:
     sketch_points = sorted({min(max(f + s * delta, 0.0), 1.0) for f in fractions for s in (-1, 1)})
     point_index = {p: i for i, p in enumerate(sketch_points)}
     counts = vals.groupBy(*keys).agg(F.count("_v").alias("_n"))
-    # Only groups too large for an unbounded bracket are sketched; when there
-    # are none, this branch is empty and adaptive execution skips it.
-    large = vals.join(counts.where(F.col("_n") > exact_below), keys, "left_semi")
-    sketches = large.groupBy(*keys).agg(F.percentile_approx("_v", sketch_points, accuracy).alias("_sk"))
-    stats = counts.join(sketches, keys, "left")
+    sized = vals.join(counts, keys)
     small = F.col("_n") <= exact_below
+    # Groups of at most ``exact_below`` values are sorted whole (a bounded array per
+    # group); larger groups only feed a rank sketch here.
+    agg = sized.groupBy(*keys, "_n").agg(
+        F.array_sort(F.collect_list(F.when(small, F.col("_v")))).alias("_arr"),
+        F.percentile_approx(F.when(~small, F.col("_v")), sketch_points, accuracy).alias("_sk"),
+    )
+    picked = [
+        F.when(small & (fn(F.col("_n")) >= 0) & (fn(F.col("_n")) < F.col("_n")), F.element_at("_arr", (fn(F.col("_n")) + 1).cast("int"))).alias(t)
+        for t, (_, fn) in targets.items()
+    ]
+    stats = agg.select(*keys, "_n", "_sk", *picked).persist(StorageLevel.MEMORY_AND_DISK)
+    direct = stats.where(small).select(*keys, "_n", *targets)
+    large = stats.where(~small)
+    if large.count() == 0:
+        return direct.withColumnRenamed("_n", "n")
 
     def bound(f: float, side: int) -> Column:
         p = min(max(f + side * delta, 0.0), 1.0)
-        edge = F.lit(-_INF if side < 0 else _INF)
         if (side < 0 and p <= 0.0) or (side > 0 and p >= 1.0):
-            return edge
-        return F.when(small, edge).otherwise(F.col("_sk")[point_index[p]])
+            return F.lit(-_INF if side < 0 else _INF)
+        return F.col("_sk")[point_index[p]]
 
-    sketch_brackets = stats.select(
+    brackets = large.select(
         *keys,
         "_n",
         F.array(*[bound(f, -1) for f in fractions]).alias("_a"),
         F.array(*[bound(f, 1) for f in fractions]).alias("_b"),
     )
     tags = {t: (bracket_of[f], fn) for t, (f, fn) in targets.items()}
-    found = _find(vals, sketch_brackets, keys, tags, len(fractions), exact_below).checkpoint()
+    large_vals = vals.join(large.select(*keys), keys, "left_semi")
+    found = checkpointed(_find(large_vals, brackets, keys, tags, len(fractions), -1))
 
     miss_any = F.lit(False)
     for t, (_, fn) in targets.items():
@@ -148,8 +160,8 @@ def _order_statistics(vals: DataFrame, keys: list[str], targets: dict, accuracy:
             F.array(*[F.lit(_INF) for _ in fractions]).alias("_b"),
         )
         second = _find(vals.join(failed, keys, "left_semi"), full, keys, tags, len(fractions), -1)
-        found = found.join(failed, keys, "left_anti").unionByName(second).checkpoint()
-    return found.withColumnRenamed("_n", "n")
+        found = checkpointed(found.join(failed, keys, "left_anti").unionByName(second))
+    return direct.unionByName(found).withColumnRenamed("_n", "n")
 
 
 def quantiles(

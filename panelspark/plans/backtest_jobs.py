@@ -20,7 +20,7 @@ def long_short_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _long_short(spark: SparkSession, source_dir: str) -> DataFrame:
-    return portfolio.long_short(pairs(spark, source_dir), ["run_id", S.DATE]).checkpoint()
+    return portfolio.long_short(pairs(spark, source_dir), ["run_id", S.DATE]).persist()
 
 
 def cumulative_return_series(spark: SparkSession, source_dir: str) -> DataFrame:

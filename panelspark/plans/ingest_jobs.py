@@ -18,7 +18,7 @@ AS_OF = dt.datetime(2015, 6, 30, 23, 59, 59, tzinfo=dt.timezone.utc)
 def write_clean_panel(spark: SparkSession, raw: DataFrame, instruments: DataFrame, root: str) -> DataFrame:
     """Clean ``raw``, store the clean panel (by date) and the quarantine; return the stored panel."""
     clean, quarantine = ingest.clean_panel(raw, instruments)
-    store.save_result(clean, "clean_panel", root, partition_by=[S.DATE])
+    store.save_result(clean, "clean_panel", root, partition_by=[S.DATE], cluster_by=[S.INSTRUMENT])
     store.save_result(quarantine, "quarantine", root)
     return store.load_result(spark, "clean_panel", root, S.PANEL_SCHEMA)
 

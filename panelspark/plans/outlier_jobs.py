@@ -34,14 +34,7 @@ def bounds_sigma(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def all_method_bounds(panel: DataFrame) -> DataFrame:
     """Percentile (0.10 / 0.90), MAD (n = 5) and Sigma (n = 3) bounds in one long table."""
-    parts = [
-        outliers.fit_bounds(panel, S.FACTORS, m).select("factor", F.lit(m).alias("method"), "lower", "upper")
-        for m in outliers.METHODS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return outliers.fit_all_bounds(panel, S.FACTORS).persist()
 
 
 def bounds_all_methods(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    The frame is persisted first, so writing the checkpoint does not compute it
+    a second time.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
+
+
 def job_root(spark: SparkSession, source_dir: str, job: str) -> str:
     """Result folder of one job run over one source folder.
 
@@ -52,9 +66,18 @@ def fresh_root(spark: SparkSession, source_dir: str, job: str) -> str:
     return f"{job_root(spark, source_dir, job)}/run-{uuid.uuid4().hex[:12]}"
 
 
-def save_result(df: DataFrame, name: str, root: str, partition_by: list[str] | None = None) -> str:
-    """Store ``df`` as the table ``name`` under ``root``, replacing an earlier one."""
+def save_result(
+    df: DataFrame, name: str, root: str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None
+) -> str:
+    """Store ``df`` as the table ``name`` under ``root``, replacing an earlier one.
+
+    A partitioned table is first range-partitioned on the partition columns
+    (then ``cluster_by``), so each task writes one or a few partition folders
+    and a partition holding many rows is still split across tasks.
+    """
     path = f"{root.rstrip('/')}/{name}"
+    if partition_by:
+        df = df.repartitionByRange(*partition_by, *(cluster_by or []))
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -133,11 +156,12 @@ def upsert_latest(
             merged = latest_per_key(current.unionByName(batch.select(*schema.fieldNames())), keys, order)
         else:
             merged = latest_per_key(batch.select(*schema.fieldNames()), keys, order)
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        merged.repartitionByRange(partition_col, *keys).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         staged_here = True
     staged = read_at(spark, staging, schema)
     (
-        staged.write.mode("overwrite")
+        staged.repartitionByRange(partition_col, *keys)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
