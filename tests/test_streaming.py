@@ -34,3 +34,29 @@ def test_panel_stream_restart_gives_batch_result(spark, data_dir, scratch_dir):
     expected, _ = ingest.clean_panel(raw, tables.read_instruments(spark, src))
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_forecast_stream_scores_equal_batch_scores(spark, data_dir):
+    from panelspark.operators import scores
+    from panelspark.plans.common import pairs
+
+    source = f"{data_dir}/sf0.001"
+    streamed = jobs.forecast_stream_scores(spark, source)
+    batch = scores.scores_per_date(pairs(spark, source), "y", "p", S.DATE, ["run_id"], missing="skip")
+    assert streamed.columns == ["run_id", "datetime", "n_pairs", "msfe", "r2cs", "biascs"]
+    got = sorted((r["run_id"], r["datetime"], r["n_pairs"]) for r in streamed.collect())
+    want = sorted((r["run_id"], r["datetime"], r["n_pairs"]) for r in batch.collect())
+    assert got == want
+    joined = streamed.join(batch, ["run_id", S.DATE]).select(
+        F.max(F.abs(streamed["msfe"] - batch["msfe"])).alias("d"), F.count(F.lit(1)).alias("n")
+    ).collect()[0]
+    assert joined["n"] == len(want) and joined["d"] < 1e-12
+
+
+def test_phrase_stream_labels_each_valid_line_once(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    out = jobs.phrase_stream_sentiment(spark, source)
+    parsed = ingest.parse_phrases(tables.read_phrases(spark, source))
+    valid = parsed.where(F.col("reason").isNull()).count()
+    assert out.count() == valid == out.select("phrase_id").distinct().count()
+    assert set(r["predicted"] for r in out.select("predicted").distinct().collect()) <= set(S.SENTIMENT_LABELS)
