@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark import schema as S
-from panelspark.operators.outliers import long_values
 
 
 def industry_neutral(df: DataFrame, factors: Sequence[str], date: str = S.DATE, industry: str = S.INDUSTRY) -> DataFrame:
@@ -45,21 +44,41 @@ def size_industry_neutral(
     positive; other rows get NULL.  If log size does not vary within any
     industry of a date, the slope is 0 and the residual is the demeaned factor.
     Columns other than the factors pass unchanged.
+
+    Everything stays wide: one aggregation per (date, industry) gives each
+    factor's mean and the mean log size over that factor's usable rows, one
+    per date gives each factor's slope, and two joins on the group keys bring
+    them back, so rows are never exploded per factor.
     """
-    keys = list(keys)
-    base = df.select(*keys, industry, F.log(F.col(size)).alias("_x"), F.col(size).alias("_size"), *factors)
-    long = long_values(base, factors, [*keys, industry, "_x", "_size"]).where(
-        F.col("value").isNotNull() & F.col(industry).isNotNull() & (F.col("_size") > 0)
+    x = F.when((F.col(size) > 0) & F.col(industry).isNotNull(), F.log(F.col(size)))
+
+    def usable(f: str):
+        return x.isNotNull() & F.col(f).isNotNull()
+
+    base = df.withColumn("_x", x)
+    group_means = base.groupBy(date, industry).agg(
+        *[F.avg(F.when(usable(f), F.col(f))).alias(f"_mf_{f}") for f in factors],
+        *[F.avg(F.when(usable(f), F.col("_x"))).alias(f"_mx_{f}") for f in factors],
     )
-    grp = [date, industry, "factor"]
-    means = long.groupBy(*grp).agg(F.avg("value").alias("_mf"), F.avg("_x").alias("_mx"))
-    centred = long.join(means, grp).select(
-        *keys, "factor", (F.col("value") - F.col("_mf")).alias("_fc"), (F.col("_x") - F.col("_mx")).alias("_xc")
+    centred = base.join(group_means, [date, industry], "left").select(
+        *df.columns,
+        *[F.when(usable(f), F.col(f) - F.col(f"_mf_{f}")).alias(f"_fc_{f}") for f in factors],
+        *[F.when(usable(f), F.col("_x") - F.col(f"_mx_{f}")).alias(f"_xc_{f}") for f in factors],
     )
-    slopes = centred.groupBy(date, "factor").agg(
-        F.coalesce(F.try_divide(F.sum(F.col("_fc") * F.col("_xc")), F.sum(F.col("_xc") * F.col("_xc"))), F.lit(0.0)).alias("_b")
+    slopes = centred.groupBy(date).agg(
+        *[
+            F.coalesce(
+                F.try_divide(F.sum(F.col(f"_fc_{f}") * F.col(f"_xc_{f}")), F.sum(F.col(f"_xc_{f}") * F.col(f"_xc_{f}"))),
+                F.lit(0.0),
+            ).alias(f"_b_{f}")
+            for f in factors
+        ]
     )
-    resid = centred.join(slopes, [date, "factor"]).select(*keys, "factor", (F.col("_fc") - F.col("_b") * F.col("_xc")).alias("_r"))
-    wide = resid.groupBy(*keys).agg(*[F.max(F.when(F.col("factor") == c, F.col("_r"))).alias(f"_r_{c}") for c in factors])
-    j = df.join(wide, keys, "left")
-    return j.select(*[F.col(f"_r_{c}").alias(c) if c in factors else F.col(c) for c in df.columns])
+    j = centred.join(slopes, date, "left")
+    out = []
+    for c in df.columns:
+        if c in factors:
+            out.append((F.col(f"_fc_{c}") - F.col(f"_b_{c}") * F.col(f"_xc_{c}")).alias(c))
+        else:
+            out.append(F.col(c))
+    return j.select(*out)
