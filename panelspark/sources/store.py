@@ -147,20 +147,24 @@ def upsert_latest(
     changes nothing, because the merge keeps the latest row per key.
     """
     staging = f"{path.rstrip('/')}_staging/{token}"
+    staged = path_exists(spark, f"{staging}/_SUCCESS")
+    if not staged and not path_exists(spark, path):
+        # A first batch goes straight to the table: replaying it after a stop merges
+        # into whatever part was written, which holds only rows of this batch.
+        merged = latest_per_key(batch.select(*schema.fieldNames()), keys, order)
+        merged.repartitionByRange(partition_col, *keys).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        return
     staged_here = False
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
-        if path_exists(spark, path):
-            current = read_at(spark, path, schema)
-            touched = batch.select(partition_col).distinct()
-            current = current.join(touched, partition_col, "left_semi")
-            merged = latest_per_key(current.unionByName(batch.select(*schema.fieldNames())), keys, order)
-        else:
-            merged = latest_per_key(batch.select(*schema.fieldNames()), keys, order)
+    if not staged:
+        current = read_at(spark, path, schema)
+        touched = batch.select(partition_col).distinct()
+        current = current.join(touched, partition_col, "left_semi")
+        merged = latest_per_key(current.unionByName(batch.select(*schema.fieldNames())), keys, order)
         merged.repartitionByRange(partition_col, *keys).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         staged_here = True
-    staged = read_at(spark, staging, schema)
+    staged_rows = read_at(spark, staging, schema)
     (
-        staged.repartitionByRange(partition_col, *keys)
+        staged_rows.repartitionByRange(partition_col, *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

@@ -1,7 +1,5 @@
 import datetime as dt
 
-import pytest
-
 from panelspark.plans.segmentation_jobs import customer_features, customer_segmentation
 
 
