@@ -6,8 +6,10 @@ number of smaller forecasts (ties share a rank) and
 when the forecast exceeds the value at sorted position ``c - 1``, a row's
 decile is one plus the number of the nine thresholds
 ``v[ceil((d - 1) n / 10) - 1]`` (``d = 2..10``) its forecast exceeds.  The
-thresholds are exact order statistics per date, found without gathering a
-date's rows in one task; rows are then labelled by comparing against them.
+thresholds are exact order statistics per date: a date of at most 100,000
+forecasts is sorted as one bounded array, a larger one goes through the
+sketch-bracketed selection, so no unbounded group is gathered in one task.
+Rows are then labelled by comparing against the thresholds.
 """
 
 from __future__ import annotations

@@ -82,3 +82,20 @@ def test_evaluate_names_and_errors(pairs):
         scores.evaluate(pairs, "y", "p", date="d", metric="mse")
     with pytest.raises(ValueError):
         scores.evaluate(pairs, "y", "p", missing="drop")
+
+
+def test_hot_date_is_combined_before_the_shuffle(spark):
+    # One date holds a third of the rows; its scores must be reduced map-side.
+    import numpy as np
+
+    rng = np.random.default_rng(2)
+    rows = [("hot", float(a), float(b), 1.0) for a, b in rng.normal(size=(3000, 2))]
+    rows += [(f"d{i % 60}", float(a), float(b), 1.0) for i, (a, b) in enumerate(rng.normal(size=(6000, 2)))]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(8)
+    out = scores.scores_per_date(df, "y", "p", "d")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "partial_var_pop" in plan or "partial_covar_pop" in plan
+    hot = [r for r in out.collect() if r["d"] == "hot"][0]
+    y, p = np.array([r[1] for r in rows[:3000]]), np.array([r[2] for r in rows[:3000]])
+    assert hot["msfe"] == pytest.approx(np.var(y - p))
+    assert hot["biascs"] == pytest.approx(np.cov(y, p, bias=True)[0, 1] / np.var(p))
