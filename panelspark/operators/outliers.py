@@ -67,17 +67,29 @@ def mad_bounds(df: DataFrame, cols: Sequence[str], n: float = 5, by: Sequence[st
 
 
 def sigma_bounds(df: DataFrame, cols: Sequence[str], n: float = 3, by: Sequence[str] = ()) -> DataFrame:
-    """``mean -/+ n * s`` with the sample standard deviation, computed once."""
+    """``mean -/+ n * s`` with the sample standard deviation, computed once.
+
+    One aggregation over the wide rows computes every column's mean and
+    deviation; the one-row-per-group result is then reshaped to long form.
+    """
     _check_multiplier(n)
-    keys = [*by, "factor"]
-    values = long_values(df, cols, by)
-    agg = values.groupBy(*keys).agg(F.avg("value").alias("_m"), F.stddev_samp("value").alias("_s"))
-    out = agg.select(
-        *keys,
-        (F.col("_m") - F.lit(float(n)) * F.col("_s")).alias("lower"),
-        (F.col("_m") + F.lit(float(n)) * F.col("_s")).alias("upper"),
+    aggs = []
+    for i, c in enumerate(cols):
+        x = finite_or_null(F.col(f"`{c}`").cast("double"))
+        aggs += [F.avg(x).alias(f"_m{i}"), F.stddev_samp(x).alias(f"_s{i}")]
+    grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+    k = F.lit(float(n))
+    packed = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("factor"),
+                (F.col(f"_m{i}") - k * F.col(f"_s{i}")).alias("lower"),
+                (F.col(f"_m{i}") + k * F.col(f"_s{i}")).alias("upper"),
+            )
+            for i, c in enumerate(cols)
+        ]
     )
-    return _complete(df, cols, by, out)
+    return grouped.select(*by, F.inline(packed))
 
 
 def _complete(df: DataFrame, cols, by, bounds: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

@@ -40,7 +40,10 @@ def all_method_bounds(panel: DataFrame) -> DataFrame:
 def bounds_all_methods(spark: SparkSession, source_dir: str) -> DataFrame:
     """All three outlier-bound methods for every factor, with the treatment defaults."""
     panel = clean_panel(spark, source_dir).persist()
-    return all_method_bounds(panel)
+    bounds = all_method_bounds(panel)
+    bounds.count()
+    panel.unpersist()
+    return bounds
 
 
 def _key_and(panel: DataFrame, cols) -> DataFrame:
@@ -51,14 +54,18 @@ def outliers_clip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Winsorise every factor at its 10th / 90th percentiles over the whole panel."""
     panel = clean_panel(spark, source_dir).persist()
     bounds = outliers.fit_bounds(panel, S.FACTORS, "Percentile")
-    return outliers.clip(_key_and(panel, S.FACTORS), bounds, S.FACTORS)
+    out = outliers.clip(_key_and(panel, S.FACTORS), bounds, S.FACTORS)
+    panel.unpersist()
+    return out
 
 
 def outliers_trim(spark: SparkSession, source_dir: str) -> DataFrame:
     """Factor values strictly inside their 10th / 90th percentile bounds, as a long table."""
     panel = clean_panel(spark, source_dir).persist()
     bounds = outliers.fit_bounds(panel, S.FACTORS, "Percentile")
-    return outliers.trim(panel, bounds, S.KEY, S.FACTORS)
+    out = outliers.trim(panel, bounds, S.KEY, S.FACTORS)
+    panel.unpersist()
+    return out
 
 
 def outliers_fit_apply(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +74,9 @@ def outliers_fit_apply(spark: SparkSession, source_dir: str) -> DataFrame:
     train = panel.where(F.col(S.DATE) < F.lit(TRAIN_END))
     apply_rows = panel.where(F.col(S.DATE) >= F.lit(TRAIN_END))
     bounds = outliers.fit_bounds(train, S.FACTORS, "MAD")
-    return outliers.clip(_key_and(apply_rows, S.FACTORS), bounds, S.FACTORS)
+    out = outliers.clip(_key_and(apply_rows, S.FACTORS), bounds, S.FACTORS)
+    panel.unpersist()
+    return out
 
 
 def outliers_with_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,6 +96,7 @@ def outliers_with_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
                 outliers.clip_value(F.col(c), lo, hi).alias("clipped"),
             )
         )
+    panel.unpersist()
     return panel.select(S.DATE, S.INSTRUMENT, F.inline(F.array(*items)))
 
 
@@ -114,7 +124,9 @@ def load_result(spark: SparkSession, source_dir: str) -> DataFrame:
 def trim_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per factor and method: values kept by the trim and dropped below or above."""
     panel = clean_panel(spark, source_dir).persist()
-    return outliers.trim_counts(panel, all_method_bounds(panel), S.FACTORS)
+    out = outliers.trim_counts(panel, all_method_bounds(panel), S.FACTORS)
+    panel.unpersist()
+    return out
 
 
 def bounds_percentile_approx(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,6 +185,7 @@ def walk_forward_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     run_bounds = spec_map.join(spec_bounds, "spec", "left").select("run_id", "lower", "upper")
     root = store.job_root(spark, source_dir, "walk_forward")
     store.save_result(run_bounds, "run_bounds", root)
+    panel.unpersist()
     stored = store.load_result(spark, "run_bounds", root)
     p = ingest.forecast_pairs(
         ingest.match_forecasts(tables.read_forecasts(spark, source_dir), tables.read_runs(spark, source_dir), panel)

@@ -60,6 +60,7 @@ def customer_segmentation(spark: SparkSession, source_dir: str, k: int = SEGMENT
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(assembled).transform(assembled)
     scaled = scaled.persist()
     model = KMeans(k=k, seed=3, featuresCol="features", predictionCol="segment").fit(scaled)
+    scaled.unpersist()
     centres = [[float(v) for v in c] for c in model.clusterCenters()]
     out = model.transform(scaled)
     centre = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centres])[F.col("segment")]
