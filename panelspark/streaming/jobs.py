@@ -65,7 +65,8 @@ def start_forecast_scores(spark: SparkSession, source_dir: str, root: str):
     batch, quarantine rows outside their run's test years or without a panel
     row, merge the rest into the forecast store (latest ``created_at`` then
     ``forecast_id`` wins), and rescore every date the batch touched from the
-    store, replacing those dates' score partitions.
+    store, replacing those dates' score partitions (a date left without
+    complete pairs ends up with no score rows).
     """
     panel_root = f"{root}/panel"
     clean, _ = ingest.clean_panel(tables.read_panel(spark, source_dir), tables.read_instruments(spark, source_dir))
@@ -84,8 +85,17 @@ def start_forecast_scores(spark: SparkSession, source_dir: str, root: str):
         current = store.read_at(spark, fc_table, fc_schema).join(touched, S.DATE, "left_semi")
         pairs = ingest.forecast_pairs(ingest.match_forecasts(current, runs, panel))
         per_date = scores.scores_per_date(pairs, "y", "p", S.DATE, ["run_id"], missing="skip")
+        # One placeholder row per touched date makes every touched partition be
+        # replaced, so a date whose pairs all became incomplete is emptied.
+        placeholders = touched.select(
+            F.lit(None).cast("long").alias("run_id"),
+            F.lit(0).cast("long").alias("n_pairs"),
+            *[F.lit(None).cast("double").alias(m) for m in scores.METRICS],
+            S.DATE,
+        )
         (
             per_date.select("run_id", "n_pairs", *scores.METRICS, S.DATE)
+            .unionByName(placeholders)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(S.DATE)
@@ -101,7 +111,8 @@ def forecast_stream_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream forecast submissions and keep per run and date scores current."""
     root = store.fresh_root(spark, source_dir, "forecast_stream_scores")
     _run(start_forecast_scores(spark, source_dir, root))
-    return spark.read.schema(SCORE_SCHEMA).parquet(f"{root}/scores").select(*[c.split()[0] for c in SCORE_SCHEMA.split(", ")])
+    scored = spark.read.schema(SCORE_SCHEMA).parquet(f"{root}/scores").where(F.col("run_id").isNotNull())
+    return scored.select(*[c.split()[0] for c in SCORE_SCHEMA.split(", ")])
 
 
 def start_phrase_labelling(spark: SparkSession, source_dir: str, root: str):

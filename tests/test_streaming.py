@@ -60,3 +60,33 @@ def test_phrase_stream_labels_each_valid_line_once(spark, data_dir):
     valid = parsed.where(F.col("reason").isNull()).count()
     assert out.count() == valid == out.select("phrase_id").distinct().count()
     assert set(r["predicted"] for r in out.select("predicted").distinct().collect()) <= set(S.SENTIMENT_LABELS)
+
+
+def test_resubmissions_that_blank_a_date_remove_its_scores(spark, data_dir, scratch_dir):
+    source = f"{data_dir}/sf0.001"
+    src = f"{scratch_dir}/source"
+    for name in ("factor_panel", "instruments", "model_runs"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{src}/{name}.parquet")
+    forecasts = spark.read.parquet(f"{source}/forecasts.parquet")
+    first = forecasts.select("run_id", S.DATE).orderBy("run_id", S.DATE).limit(1).collect()[0]
+    one_date = forecasts.where((F.col("run_id") == first["run_id"]) & (F.col(S.DATE) == first[S.DATE]))
+    one_date.coalesce(1).write.parquet(f"{src}/forecasts.parquet")
+    time.sleep(1.1)
+    # Later resubmissions of every key of that date, all without a forecast value.
+    blanked = one_date.select(
+        (F.col("forecast_id") + 10_000_000).alias("forecast_id"),
+        "run_id",
+        S.DATE,
+        "instrument",
+        F.lit(None).cast("double").alias("y_pred"),
+        (F.col("created_at") + F.expr("INTERVAL 1 DAY")).alias("created_at"),
+    )
+    root = f"{scratch_dir}/scores"
+    q = jobs.start_forecast_scores(spark, src, root)
+    q.processAllAvailable()
+    before = spark.read.schema(jobs.SCORE_SCHEMA).parquet(f"{root}/scores").where(F.col("run_id").isNotNull()).count()
+    blanked.coalesce(1).write.mode("append").parquet(f"{src}/forecasts.parquet")
+    q.processAllAvailable()
+    q.stop()
+    after = spark.read.schema(jobs.SCORE_SCHEMA).parquet(f"{root}/scores").where(F.col("run_id").isNotNull()).count()
+    assert before == 1 and after == 0
