@@ -78,3 +78,16 @@ def test_phrase_parsing(spark):
     assert clean["Sales fell"]["agreement"] == 75 and clean["Sales fell"]["label"] == "negative"
     conflicts = ingest.label_conflicts(parsed).collect()
     assert [(r["sentence"], r["labels"]) for r in conflicts] == [("Sales fell", ["negative", "neutral"])]
+
+
+def test_as_of_after_last_delivery_is_the_clean_panel(spark, data_dir):
+    from panelspark.plans import ingest_jobs
+    from panelspark.plans.common import clean_panel
+
+    source = f"{data_dir}/sf0.001"
+    late = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+    as_of = ingest_jobs.panel_as_of(spark, source, late)
+    clean = clean_panel(spark, source)
+    assert as_of.exceptAll(clean).count() == 0 and clean.exceptAll(as_of).count() == 0
+    early = ingest_jobs.panel_as_of(spark, source, dt.datetime(2010, 1, 1, tzinfo=dt.timezone.utc))
+    assert early.where(F.col(S.LOADED_AT) > F.lit(dt.datetime(2010, 1, 1, tzinfo=dt.timezone.utc))).count() == 0

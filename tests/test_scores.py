@@ -99,3 +99,10 @@ def test_hot_date_is_combined_before_the_shuffle(spark):
     y, p = np.array([r[1] for r in rows[:3000]]), np.array([r[2] for r in rows[:3000]])
     assert hot["msfe"] == pytest.approx(np.var(y - p))
     assert hot["biascs"] == pytest.approx(np.cov(y, p, bias=True)[0, 1] / np.var(p))
+
+
+def test_weight_scaling_law(pairs):
+    base = _one(scores.scores_by_date(pairs, "y", "p", "d", weight="w"))
+    scaled = _one(scores.scores_by_date(pairs.withColumn("w", F.col("w") * 3.5), "y", "p", "d", weight="w"))
+    assert scaled["msfe"] == pytest.approx(3.5 * base["msfe"])
+    assert (scaled["r2cs"], scaled["biascs"]) == pytest.approx((base["r2cs"], base["biascs"]))
