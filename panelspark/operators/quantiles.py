@@ -46,18 +46,14 @@ def _clean_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def _find(vals: DataFrame, brackets: DataFrame, keys: list[str], tags: dict, n_brackets: int, exact_below: int) -> DataFrame:
-    """Values at the target positions, given one bracket row per group.
-
-    Groups of at most ``exact_below`` values have a single unbounded bracket
-    shared by every target; larger groups have one bracket per fraction.
-    """
-    small = F.col("_n") <= exact_below
+def _find(vals: DataFrame, brackets: DataFrame, keys: list[str], tags: dict, n_brackets: int) -> DataFrame:
+    """Values at the target positions, given one row of brackets (one per fraction) per group."""
     j = vals.join(brackets, keys)
-    count = F.when(small, F.lit(1)).otherwise(F.lit(n_brackets))
-    exploded = j.select(*keys, "_n", F.explode(F.sequence(F.lit(0), count - 1)).alias("_bi"), "_v", "_a", "_b")
+    exploded = j.select(*keys, "_n", F.explode(F.sequence(F.lit(0), F.lit(n_brackets - 1))).alias("_bi"), "_v", "_a", "_b")
     lo = F.col("_a")[F.col("_bi")]
     hi = F.col("_b")[F.col("_bi")]
+    # Values above a bracket are dropped, values below it count under a NULL value,
+    # values inside it are counted per distinct value.
     marked = exploded.where(F.col("_v") <= hi).select(
         *keys, "_n", "_bi", F.when(F.col("_v") >= lo, F.col("_v")).alias("_x")
     )
@@ -71,8 +67,7 @@ def _find(vals: DataFrame, brackets: DataFrame, keys: list[str], tags: dict, n_b
     aggs = []
     for tag, (bracket_index, pos_fn) in tags.items():
         pos = pos_fn(F.col("_n"))
-        own = F.when(small, F.lit(0)).otherwise(F.lit(bracket_index))
-        hit = (F.col("_bi") == own) & (start <= pos) & (pos <= end)
+        hit = (F.col("_bi") == bracket_index) & (start <= pos) & (pos <= end)
         aggs.append(F.max(F.when(hit, F.col("_x"))).alias(tag))
     return ranked.groupBy(*keys, "_n").agg(*aggs)
 
@@ -143,7 +138,7 @@ def _order_statistics(vals: DataFrame, keys: list[str], targets: dict, accuracy:
     )
     tags = {t: (bracket_of[f], fn) for t, (f, fn) in targets.items()}
     large_vals = vals.join(large.select(*keys), keys, "left_semi")
-    found = checkpointed(_find(large_vals, brackets, keys, tags, len(fractions), -1))
+    found = checkpointed(_find(large_vals, brackets, keys, tags, len(fractions)))
 
     miss_any = F.lit(False)
     for t, (_, fn) in targets.items():
@@ -159,7 +154,7 @@ def _order_statistics(vals: DataFrame, keys: list[str], targets: dict, accuracy:
             F.array(*[F.lit(-_INF) for _ in fractions]).alias("_a"),
             F.array(*[F.lit(_INF) for _ in fractions]).alias("_b"),
         )
-        second = _find(vals.join(failed, keys, "left_semi"), full, keys, tags, len(fractions), -1)
+        second = _find(vals.join(failed, keys, "left_semi"), full, keys, tags, len(fractions))
         found = checkpointed(found.join(failed, keys, "left_anti").unionByName(second))
     return direct.unionByName(found).withColumnRenamed("_n", "n")
 
