@@ -11,6 +11,7 @@ import argparse
 from panelspark.plans import (
     backtest_jobs,
     calendar_jobs,
+    factor_jobs,
     ingest_jobs,
     model_jobs,
     neutralize_jobs,
@@ -31,6 +32,7 @@ MODULES = [
     outlier_jobs,
     calendar_jobs,
     backtest_jobs,
+    factor_jobs,
     neutralize_jobs,
     model_jobs,
     sentiment_jobs,

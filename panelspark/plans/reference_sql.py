@@ -530,6 +530,17 @@ USING (run_id)"""
 )
 
 
+FACTOR_IC_SERIES_SQL = (
+    _with(CLEAN_PANEL_CTE)
+    + f"""SELECT datetime, factor, count(*) AS n,
+       CASE WHEN var_pop(value) > 0 AND var_pop(ret_1m) > 0 THEN corr(value, ret_1m) END AS ic
+FROM (SELECT datetime, ret_1m, factor, value
+      FROM (SELECT datetime, ret_1m, {_FACTORS} FROM clean_panel) UNPIVOT (value FOR factor IN ({_FACTORS})))
+WHERE ret_1m IS NOT NULL
+GROUP BY datetime, factor"""
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
