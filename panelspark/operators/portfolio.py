@@ -117,3 +117,32 @@ def indicators(returns: DataFrame, by: Sequence[str], date: str, r: str = "long_
         "sortino",
         "omega",
     )
+
+
+def decile_turnover(pairs: DataFrame, run: str, date: str, key: str, p: str = "p") -> DataFrame:
+    """Per run and date after its first: the share of the top and bottom deciles that is new.
+
+    ``turnover = 1 - |members now and at the previous date| / |members now|``
+    for decile 10 (top) and decile 1 (bottom), where the previous date is the
+    run's preceding date with forecasts.  Dates are numbered per run with a
+    window over that run's distinct dates (bounded by the calendar); members
+    are matched to the previous date with an equi-join on run, decile, code
+    and date number.
+    """
+    dec = assign_deciles(pairs, [run, date], p).where(F.col("decile").isin(1, 10)).select(run, date, key, "decile")
+    dates = pairs.where(F.col(p).isNotNull() & ~F.isnan(p)).select(run, date).distinct()
+    dates = dates.withColumn("_idx", F.row_number().over(Window.partitionBy(run).orderBy(date)))
+    members = dec.join(dates, [run, date])
+    previous = members.select(run, key, "decile", (F.col("_idx") + 1).alias("_idx"), F.lit(1).alias("_stayed"))
+    matched = members.join(previous, [run, key, "decile", "_idx"], "left")
+    legs = matched.groupBy(run, date, "decile").agg(
+        F.count(F.lit(1)).alias("_members"), F.count("_stayed").alias("_kept")
+    )
+    wide = legs.groupBy(run, date).agg(
+        *[
+            F.max(F.when(F.col("decile") == d, 1 - F.col("_kept") / F.col("_members"))).alias(name)
+            for d, name in ((10, "top_turnover"), (1, "bottom_turnover"))
+        ]
+    )
+    later = dates.where(F.col("_idx") > 1).select(run, date)
+    return later.join(wide, [run, date], "left")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelspark import schema as S
 from panelspark.operators import portfolio
 from panelspark.plans.common import pairs
+from panelspark.sources import store
 
 
 def quantile_portfolio_returns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -20,7 +21,11 @@ def long_short_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _long_short(spark: SparkSession, source_dir: str) -> DataFrame:
-    return portfolio.long_short(pairs(spark, source_dir), ["run_id", S.DATE]).persist()
+    """The long-short series, materialised once: it is small (one row per run and date)."""
+    p = pairs(spark, source_dir).persist()
+    out = store.materialised(portfolio.long_short(p, ["run_id", S.DATE]))
+    p.unpersist()
+    return out
 
 
 def cumulative_return_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,3 +41,11 @@ def drawdown_series(spark: SparkSession, source_dir: str) -> DataFrame:
 def backtest_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run: the six backtest indicators of its long-short series."""
     return portfolio.indicators(_long_short(spark, source_dir), ["run_id"], S.DATE)
+
+
+def decile_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per run and date: the share of the top and bottom forecast deciles new since its previous date."""
+    p = pairs(spark, source_dir).persist()
+    out = store.materialised(portfolio.decile_turnover(p, "run_id", S.DATE, S.INSTRUMENT))
+    p.unpersist()
+    return out

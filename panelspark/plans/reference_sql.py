@@ -467,6 +467,32 @@ BACKTEST_INDICATORS_SQL = _DECILES + """SELECT w.run_id, count(*) AS n_periods,
 FROM wealth w JOIN (SELECT run_id, min(drawdown) AS max_dd FROM dd GROUP BY run_id) m USING (run_id)
 GROUP BY w.run_id"""
 
+DECILE_TURNOVER_SQL = (
+    _DECILES.rstrip()
+    + """,
+run_dates AS (
+    SELECT run_id, datetime, row_number() OVER (PARTITION BY run_id ORDER BY datetime) AS idx
+    FROM (SELECT DISTINCT run_id, datetime FROM deciles)
+),
+members AS (
+    SELECT d.run_id, d.datetime, d.instrument, d.decile, t.idx
+    FROM deciles d JOIN run_dates t ON t.run_id = d.run_id AND t.datetime = d.datetime
+    WHERE d.decile IN (1, 10)
+),
+legs AS (
+    SELECT m.run_id, m.datetime, m.decile, count(*) AS members, count(q.instrument) AS kept
+    FROM members m
+    LEFT JOIN members q ON q.run_id = m.run_id AND q.idx = m.idx - 1 AND q.decile = m.decile AND q.instrument = m.instrument
+    GROUP BY m.run_id, m.datetime, m.decile
+)
+SELECT t.run_id, t.datetime,
+       max(1 - l.kept / l.members) FILTER (WHERE l.decile = 10) AS top_turnover,
+       max(1 - l.kept / l.members) FILTER (WHERE l.decile = 1) AS bottom_turnover
+FROM run_dates t LEFT JOIN legs l ON l.run_id = t.run_id AND l.datetime = t.datetime
+WHERE t.idx > 1
+GROUP BY t.run_id, t.datetime"""
+)
+
 _NEUTRAL = ", ".join(
     f"CASE WHEN industry_name IS NOT NULL THEN {f} - avg({f}) OVER (PARTITION BY datetime, industry_name) END AS {f}" for f in S.FACTORS
 )

@@ -51,6 +51,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return out
 
 
+def materialised(df: DataFrame) -> DataFrame:
+    """Persist a small result and compute it now, so its inputs can be released."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached
+
+
 def job_root(spark: SparkSession, source_dir: str, job: str) -> str:
     """Result folder of one job run over one source folder.
 
