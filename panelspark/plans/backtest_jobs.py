@@ -21,11 +21,8 @@ def long_short_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _long_short(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The long-short series, materialised once: it is small (one row per run and date)."""
-    p = pairs(spark, source_dir).persist()
-    out = store.materialised(portfolio.long_short(p, ["run_id", S.DATE]))
-    p.unpersist()
-    return out
+    """The long-short series, kept once it is computed: it is small (one row per run and date)."""
+    return portfolio.long_short(pairs(spark, source_dir), ["run_id", S.DATE]).persist()
 
 
 def cumulative_return_series(spark: SparkSession, source_dir: str) -> DataFrame:
