@@ -1,8 +1,7 @@
 """Named result tables under a shared folder.
 
-Results live under the folder the session names in ``spark.checkpoint.dir``
-(a location every executor can reach on a cluster), or under the SQL
-warehouse when no checkpoint folder is configured.  ``save_result`` and
+Results live under the folder the session names in ``spark.checkpoint.dir``,
+a location every executor can reach.  ``save_result`` and
 ``load_result`` replace pickled Python objects: bounds, splits and scores are
 stored as Parquet tables by name.  ``upsert_latest`` merges a batch into a
 date-partitioned table so that the latest version of each key wins, replacing
@@ -12,6 +11,8 @@ only the partitions the batch touches.
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -20,17 +21,41 @@ from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for result tables and stream checkpoints."""
-    root = spark.conf.get("panelspark.result.dir", None)
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-            "spark.checkpoint.dir", None
-        )
+    """The shared folder for result tables, intermediate tables and stream checkpoints.
+
+    On a cluster the session must name one, because executors don't see each
+    other's disks.  A session in one process may go without: it then gets a
+    temporary folder of its own.
+    """
+    sc = spark.sparkContext
+    root = (
+        spark.conf.get("panelspark.result.dir", None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or sc.getConf().get("spark.checkpoint.dir", None)
+        or sc.getCheckpointDir()
+    )
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        if not re.fullmatch(r"local(\[[^\[\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="panelspark-")
+        spark.conf.set("panelspark.result.dir", root)
     return root.rstrip("/") + "/panelspark"
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it back.
+
+    Later jobs start from the files, so a lost executor costs no recomputation
+    and nothing is computed twice.  Each call makes a new table under
+    ``intermediate/``; like checkpoints, these can be deleted once the results
+    that read them have been stored.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Use the configured checkpoint folder; name one under the shared root only if none is set."""
     sc = spark.sparkContext
