@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1 << 14
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # splitmix64's increment and multipliers
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
@@ -32,11 +33,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUES = mix(np.arange(256, dtype=np.uint64))
+BYTE_VALUES = mix(np.arange(256, dtype=np.uint64))
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to n of the hash base and of its inverse, kept for the next call up to a slice's usual size."""
     if len(_powers[0]) > n:
         return _powers[0], _powers[1]
@@ -66,7 +67,7 @@ LETTERS_DIGITS = byte_table([(0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0x
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
-_LOWER_VALUES = _BYTE_VALUES[_LOWER]
+_LOWER_VALUES = BYTE_VALUES[_LOWER]
 
 
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -86,7 +87,7 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
     at = 0
     while at < n:
         end = int(np.searchsorted(bounds, bounds[at] + slice_bytes, side="right")) - 1
-        end = min(max(end, at + 1), n)
+        end = min(max(end, at + 1), at + SLICE_ROWS, n)
         yield at, end, raw[bounds[at] : bounds[end]], bounds[at : end + 1] - bounds[at]
         at = end
 
@@ -110,7 +111,7 @@ class Words:
         self.first = np.searchsorted(self.start, bounds)
         self.count = np.diff(self.first)
         self.text = np.repeat(np.arange(len(bounds) - 1), self.count)
-        up, down = _base_powers(len(data))
+        up, down = base_powers(len(data))
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_LOWER_VALUES[data] * up[: len(data)], out=sums[1:])
         self.hash = mix((sums[self.end] - sums[self.start]) * down[self.start])
