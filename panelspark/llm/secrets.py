@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.text_arrays import byte_table, text_slices
@@ -151,7 +151,7 @@ def _ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return spark.read.schema(f"blob binary, rules array<string>, spans {_SPANS}").parquet(ledger)
 
 
-def masked(text: str, secrets: str, mask: str = MASK):
+def masked(text: str, secrets: Column, mask: str = MASK) -> Column:
     """The text column with every secret replaced by ``mask``; overlapping secrets are replaced as one."""
     step = F.aggregate(
         secrets,
@@ -167,7 +167,19 @@ def masked(text: str, secrets: str, mask: str = MASK):
     return F.when(F.size(secrets) > 0, step).otherwise(F.col(text))
 
 
-def span_list(spans):
+def with_masked_text(docs: DataFrame, ledger: str, text_column: str = "text") -> DataFrame:
+    """The same rows and columns, with every secret in the text masked; ``n_chars``, if there, is counted anew."""
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_column).alias("text"))
+    found = scan(keyed, ledger).select("row", masked("text", F.col("secrets")).alias("clean"), F.size("secrets").alias("n"))
+    columns = {c: F.col("row")[c] for c in docs.columns}
+    columns[text_column] = F.col("clean")
+    if "n_chars" in columns:
+        kind = docs.schema["n_chars"].dataType
+        columns["n_chars"] = F.when(F.col("n") > 0, F.length("clean").cast(kind)).otherwise(columns["n_chars"])
+    return found.select(*[value.alias(name) for name, value in columns.items()])
+
+
+def span_list(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 

@@ -65,9 +65,9 @@ NON_SPACE = ~byte_table([(0x09, 0x0D), (0x20, 0x20)])
 #: Words as runs of digits, ASCII letters and all non-ASCII characters.
 LETTERS_DIGITS = byte_table([(0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)])
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[0x41:0x5B] += 0x20
-_LOWER_VALUES = BYTE_VALUES[_LOWER]
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 0x20
+_LOWER_VALUES = BYTE_VALUES[LOWER]
 
 
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
