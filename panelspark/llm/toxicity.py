@@ -118,14 +118,25 @@ def fit_grams(texts: pa.Array, labels: np.ndarray, penalty: float = 1.0, steps:
     return GramModel(grams, weights * ratio, float(constant))
 
 
-def _text_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _text_counts(texts: pa.Array, at_once: int = 1 << 21) -> tuple[np.ndarray, np.ndarray]:
     """How many texts hold each n-gram, for n-grams in any text."""
-    found = [np.zeros(0, np.uint64)]
+    grams, counts, found = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+
+    def merge() -> tuple[np.ndarray, np.ndarray]:
+        new = np.concatenate([grams, *found])
+        order = np.argsort(new)
+        new, number = new[order], np.concatenate([counts, np.ones(len(new) - len(grams), np.int64)])[order]
+        starts = np.flatnonzero(np.diff(new, prepend=~new[:1]))
+        return new[starts], np.add.reduceat(number, starts) if len(starts) else counts
+
     for _, _, data, bounds in text_slices(texts):
         for size in GRAM_BYTES:
             hashes = _gram_hashes(data, size)
             found.append(_owned(np.arange(len(hashes)), hashes, bounds, size)[1])
-    return np.unique(np.concatenate(found), return_counts=True)
+        if sum(map(len, found)) > at_once:
+            grams, counts = merge()
+            found.clear()
+    return merge()
 
 
 def _incidence(texts: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
