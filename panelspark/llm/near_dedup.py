@@ -12,10 +12,9 @@ of the greater ones) is at least 0.8.
    Points are made in order of time and only as far as components still need
    them, so a long text costs little more than one pass over its shingles.
 2. **Bands.**  Texts that agree in all components of a band meet in a bucket.
-   In each bucket every text is compared with one centre only, the text that
-   meets most others over all its bands, so a bucket of n texts gives n - 1
-   pairs.  Texts that the centre doesn't match meet again without it, until no
-   bucket holds texts of two classes.
+   A bucket's texts are compared with its centres only, the texts that meet most
+   others over all their bands (one from each of four parts of the bucket), so the
+   number of pairs grows with the number of texts, however many share a bucket.
 3. **Verification.**  Pairs are checked on the exact multisets.
 4. **Classes.**  Connected components of the verified pairs, found by
    distributed star contraction.
@@ -40,6 +39,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 40
 ROWS = 8
+CENTRES = 4  # of a bucket; each text meets up to 4 * BANDS different ones
 
 
 def shingle_counts(data: np.ndarray, bounds: np.ndarray, k: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,7 +169,7 @@ def components(edges: DataFrame) -> DataFrame:
     every step is a minimum per node and a join, and the number of steps grows
     with the logarithm of the longest chain.
     """
-    def state(e):
+    def state(e: DataFrame) -> tuple:
         return tuple(e.agg(F.count("*"), F.sum(F.xxhash64("_a", "_b").cast("decimal(38,0)"))).first())
 
     edges = written(edges.select(F.greatest("_a", "_b").alias("_a"), F.least("_a", "_b").alias("_b")).where("_a <> _b").distinct())
@@ -206,31 +206,24 @@ def _text_classes(texts: DataFrame, bands: int, rows: int, similarity: float) ->
     members = keyed.select("_node", F.explode("_keys").alias("_key"))
     sizes = members.groupBy("_key").agg(F.count("*").alias("_n")).where("_n > 1")
     members = written(members.join(sizes, "_key"))
-    meets = members.groupBy("_node").agg(F.sum("_n").alias("_meets"))
-    members = written(members.join(meets, "_node").select("_key", "_node", "_meets"))
     if members.isEmpty():
         return None
+    meets = members.groupBy("_node").agg(F.sum("_n").alias("_meets"))
+    members = written(members.join(meets, "_node").select("_key", "_node", "_meets"))
     wanted = members.select("_node").distinct()
     texts = written(texts.join(wanted, "_node", "left_semi").groupBy("_node").agg(F.first("_text").alias("_text")))
-    edges, roots = None, None
-    while True:
-        centres = members.groupBy("_key").agg(F.max(F.struct("_meets", "_node")).alias("_c"), F.count("*").alias("_n"))
-        centres = centres.where("_n > 1").select("_key", F.col("_c._node").alias("_centre"), F.col("_c._meets").alias("_weight"))
-        rows_left = written(members.join(centres, "_key").where("_node <> _centre"))
-        if rows_left.isEmpty():
-            break
-        # First each text with its busiest centre only; most other pairs then join texts of one class.
-        best = rows_left.groupBy("_node").agg(F.max(F.struct("_weight", "_centre")).alias("_c"))
-        pairs = best.select(F.col("_node").alias("_a"), F.col("_c._centre").alias("_b"))
-        for _ in range(2):
-            if roots is not None:
-                pairs = _apart(pairs, roots, "_a", "_b")
-            found = written(_matched_pairs(pairs, texts, similarity))
-            edges = found if edges is None else edges.union(found)
-            roots = written(components(edges))
-            pairs = rows_left.select(F.col("_node").alias("_a"), F.col("_centre").alias("_b")).distinct()
-        members = _apart(rows_left, roots, "_node", "_centre").select("_key", "_node", "_meets")
-    return roots
+    part = F.pmod(F.xxhash64("_node"), F.lit(CENTRES))
+    centres = members.groupBy("_key", part.alias("_part")).agg(F.max(F.struct("_meets", "_node")).alias("_c"))
+    centres = centres.select("_key", F.col("_c._node").alias("_centre"), F.col("_c._meets").alias("_weight"))
+    pairs = written(members.join(centres, "_key").where("_node <> _centre").groupBy("_node", "_centre").agg(F.max("_weight").alias("_weight")))
+    # First each text with its busiest centre only; most other pairs then join texts of one class.
+    best = pairs.groupBy("_node").agg(F.max(F.struct("_weight", "_centre")).alias("_c"))
+    first = best.select(F.col("_node").alias("_a"), F.col("_c._centre").alias("_b"))
+    roots = components(_matched_pairs(first, texts, similarity))
+    rest = pairs.select(F.col("_node").alias("_a"), F.col("_centre").alias("_b"))
+    rest = _apart(rest.join(first, ["_a", "_b"], "left_anti"), roots, "_a", "_b")
+    found = _matched_pairs(rest, texts, similarity)
+    return components(found.union(roots.toDF("_a", "_b")))
 
 
 def _apart(pairs: DataFrame, roots: DataFrame, a: str, b: str) -> DataFrame:
