@@ -18,6 +18,7 @@ from panelspark.plans import (
     outlier_jobs,
     quality_jobs,
     scoring,
+    segmentation_jobs,
     sentiment_jobs,
     split_jobs,
 )
@@ -35,6 +36,7 @@ MODULES = [
     factor_jobs,
     neutralize_jobs,
     model_jobs,
+    segmentation_jobs,
     sentiment_jobs,
     streaming_jobs,
 ]

@@ -24,7 +24,7 @@ def _quarantine(tagged: DataFrame, columns: list[str]) -> DataFrame:
     return tagged.where(F.col("reason").isNotNull()).select(*columns, "reason")
 
 
-def clean_panel(raw: DataFrame, instruments: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_panel(raw: DataFrame, instruments: DataFrame, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """The clean panel (one row per date and normalised code) and the quarantine.
 
     Codes are trimmed and upper-cased; records with a NULL date or code, or a
@@ -32,7 +32,12 @@ def clean_panel(raw: DataFrame, instruments: DataFrame) -> tuple[DataFrame, Data
     record with the greatest ``loaded_at`` wins, even where it blanks a value.
     The kept record's industry name is trimmed (empty becomes NULL) and NaN or
     infinite doubles become NULL.
+
+    With ``columns``, the clean panel holds only these besides its key and
+    ``loaded_at``, and no others are read or shuffled.  Deliveries that agree in
+    all three are copies, so the same one wins whatever the columns.
     """
+    wanted = [c for c in S.PANEL_COLUMNS if columns is None or c in (*S.KEY, S.LOADED_AT, *columns)]
     codes = instruments.select(normalize_code(F.col("instrument")).alias("_code"), F.lit(True).alias("_known"))
     tagged = raw.withColumn("_raw_instrument", F.col(S.INSTRUMENT)).withColumn(
         S.INSTRUMENT, normalize_code(F.col(S.INSTRUMENT))
@@ -45,13 +50,13 @@ def clean_panel(raw: DataFrame, instruments: DataFrame) -> tuple[DataFrame, Data
     )
     tagged = tagged.withColumn("reason", reason)
     quarantine = _quarantine(tagged.withColumn(S.INSTRUMENT, F.col("_raw_instrument")), S.PANEL_COLUMNS)
-    valid = tagged.where(F.col("reason").isNull()).select(*S.PANEL_COLUMNS)
+    valid = tagged.where(F.col("reason").isNull()).select(*wanted)
     latest = latest_per_key(valid, S.KEY, [S.LOADED_AT])
     clean = latest.select(
         S.DATE,
         S.INSTRUMENT,
-        blank_to_null(F.col(S.INDUSTRY)).alias(S.INDUSTRY),
-        *[finite_or_null(F.col(c)).alias(c) for c in S.DOUBLE_COLUMNS],
+        *[blank_to_null(F.col(c)).alias(c) for c in wanted if c == S.INDUSTRY],
+        *[finite_or_null(F.col(c)).alias(c) for c in S.DOUBLE_COLUMNS if c in wanted],
         S.LOADED_AT,
     )
     return clean, quarantine

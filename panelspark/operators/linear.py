@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from panelspark.operators.outliers import clip_value, percentile_bounds
 
-MAX_WINDOWS = 1_000
 
 
 @dataclass
@@ -46,6 +45,8 @@ class Prep:
     def z(self, f: str) -> Column:
         def make(w):
             m, s = self.mean[w].get(f), self.std[w].get(f)
+            if s == 0:  # a factor without spread after clipping carries nothing
+                return F.when(F.col(f).isNotNull(), F.lit(0.0))
             lo, hi = self.bounds[w].get(f, (None, None))
             return (clip_value(F.col(f), lo, hi) - F.lit(m)) / F.lit(s)
 
@@ -66,8 +67,6 @@ def fit_prep(train: DataFrame, factors: Sequence[str], window: str, **kw) -> Pre
     bounds = percentile_bounds(train, factors, 0.1, 0.9, by=[window], **kw).collect()
     for r in bounds:
         prep.bounds.setdefault(r[window], {})[r["factor"]] = (r["lower"], r["upper"])
-    if len(prep.bounds) > MAX_WINDOWS:
-        raise ValueError("too many model windows")
     aggs = []
     for f in factors:
         c = prep.clipped(f)
@@ -142,12 +141,14 @@ def solve_lasso(g: Gram, alpha: float, tol: float = 1e-13, max_iter: int = 200_0
             biggest = max(biggest, abs(new - b[j]))
             b[j] = new
         if biggest < tol:
-            break
-    return float(ybar - zbar @ b), b
+            return float(ybar - zbar @ b), b
+    raise ValueError(f"the lasso fit didn't converge in {max_iter} rounds")
 
 
 def predict_expr(coefs: dict, window: str, zcols: Sequence[str]) -> Column:
     """``a + z b`` with each window's coefficients inlined."""
+    if not coefs:
+        raise ValueError("no training row has all factors and the target")
     expr = None
     for w, (a, b) in coefs.items():
         val = F.lit(float(a))

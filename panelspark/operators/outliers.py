@@ -19,7 +19,6 @@ from panelspark.functions.cleaning import finite_or_null
 from panelspark.operators.quantiles import approx_quantiles, quantiles
 
 METHODS = ("Percentile", "MAD", "Sigma")
-MAX_LITERAL_BOUNDS = 100_000
 
 
 def long_values(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -174,9 +173,7 @@ def approx_mad_bounds(df: DataFrame, cols: Sequence[str], n: float = 5, accuracy
 
 def bounds_literals(bounds: DataFrame) -> dict[str, tuple[float | None, float | None]]:
     """Collect a global bounds table (one row per column) for inlining as literals."""
-    rows = bounds.select("factor", "lower", "upper").limit(MAX_LITERAL_BOUNDS + 1).collect()
-    if len(rows) > MAX_LITERAL_BOUNDS:
-        raise ValueError("bounds table too large to inline; fit bounds per group and use clip_by")
+    rows = bounds.select("factor", "lower", "upper").collect()
     return {r["factor"]: (r["lower"], r["upper"]) for r in rows}
 
 
@@ -255,9 +252,7 @@ def trim_counts(df: DataFrame, bounds: DataFrame, cols: Sequence[str]) -> DataFr
     data computes every count; a value equal to both bounds counts as below.
     NULL bounds count nothing kept, below or above.
     """
-    rows = bounds.select("factor", "method", "lower", "upper").limit(MAX_LITERAL_BOUNDS + 1).collect()
-    if len(rows) > MAX_LITERAL_BOUNDS:
-        raise ValueError("bounds table too large")
+    rows = bounds.select("factor", "method", "lower", "upper").collect()
     aggs = []
     specs = []
     for i, r in enumerate(rows):

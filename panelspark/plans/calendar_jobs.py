@@ -75,7 +75,7 @@ def panel_month_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     a gap of ``j - i - 1`` dates.  The window runs per instrument, whose rows
     are bounded by the number of dates.
     """
-    panel = clean_panel(spark, source_dir).select(S.INSTRUMENT, S.DATE)
+    panel = clean_panel(spark, source_dir, []).select(S.INSTRUMENT, S.DATE)
     dates = panel.agg(F.array_sort(F.collect_set(S.DATE)).alias("_d")).select(F.posexplode("_d").alias("idx", S.DATE))
     indexed = panel.join(dates, S.DATE)
     w = Window.partitionBy(S.INSTRUMENT).orderBy("idx")
@@ -95,4 +95,4 @@ def panel_select(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stack_horizons(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per panel row and horizon, with that horizon's forward return."""
-    return panel_ops.stack_horizons(clean_panel(spark, source_dir), S.KEY, S.HORIZONS)
+    return panel_ops.stack_horizons(clean_panel(spark, source_dir, S.TARGETS), S.KEY, S.HORIZONS)

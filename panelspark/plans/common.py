@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark import schema as S
 from panelspark.operators import ingest
 from panelspark.operators.splits import YearSplit
 from panelspark.sources import tables
@@ -11,14 +12,14 @@ from panelspark.sources import tables
 MAX_RUNS = 10_000
 
 
-def clean_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The clean panel built from the raw deliveries (lazy)."""
-    clean, _ = ingest.clean_panel(tables.read_panel(spark, source_dir), tables.read_instruments(spark, source_dir))
+def clean_panel(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The clean panel built from the raw deliveries (lazy); with ``columns``, only its key, ``loaded_at`` and these."""
+    clean, _ = ingest.clean_panel(tables.read_panel(spark, source_dir), tables.read_instruments(spark, source_dir), columns)
     return clean
 
 
 def matched_forecasts(spark: SparkSession, source_dir: str, panel: DataFrame | None = None) -> DataFrame:
-    panel = clean_panel(spark, source_dir) if panel is None else panel
+    panel = clean_panel(spark, source_dir, [*S.TARGETS, S.MARKET_VALUE]) if panel is None else panel
     return ingest.match_forecasts(tables.read_forecasts(spark, source_dir), tables.read_runs(spark, source_dir), panel)
 
 

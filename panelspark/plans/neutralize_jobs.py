@@ -11,12 +11,12 @@ from panelspark.plans.common import clean_panel
 
 def industry_neutralize(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each factor minus its industry mean within each date."""
-    panel = clean_panel(spark, source_dir).select(*S.KEY, S.INDUSTRY, *S.FACTORS)
+    panel = clean_panel(spark, source_dir, [S.INDUSTRY, *S.FACTORS]).select(*S.KEY, S.INDUSTRY, *S.FACTORS)
     return neutralize.industry_neutral(panel, S.FACTORS)
 
 
 def market_value_neutralize(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each factor's residual on industry and log market value within each date."""
-    panel = clean_panel(spark, source_dir).select(*S.KEY, S.INDUSTRY, *S.FACTORS)
+    panel = clean_panel(spark, source_dir, [S.INDUSTRY, *S.FACTORS]).select(*S.KEY, S.INDUSTRY, *S.FACTORS)
     others = [c for c in S.FACTORS if c != S.MARKET_VALUE]
     return neutralize.size_industry_neutral(panel, others)

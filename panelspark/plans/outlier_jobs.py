@@ -19,17 +19,17 @@ TRAIN_END = dt.date(2018, 1, 1)
 
 def bounds_percentile(spark: SparkSession, source_dir: str) -> DataFrame:
     """5th and 95th percentile bounds of each factor over the whole clean panel."""
-    return outliers.percentile_bounds(clean_panel(spark, source_dir), S.FACTORS, 0.05, 0.95)
+    return outliers.percentile_bounds(clean_panel(spark, source_dir, S.FACTORS), S.FACTORS, 0.05, 0.95)
 
 
 def bounds_mad(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median -/+ 5 median absolute deviations of each factor."""
-    return outliers.mad_bounds(clean_panel(spark, source_dir), S.FACTORS, 5).select("factor", "lower", "upper")
+    return outliers.mad_bounds(clean_panel(spark, source_dir, S.FACTORS), S.FACTORS, 5).select("factor", "lower", "upper")
 
 
 def bounds_sigma(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean -/+ 3 sample standard deviations of each factor."""
-    return outliers.sigma_bounds(clean_panel(spark, source_dir), S.FACTORS, 3)
+    return outliers.sigma_bounds(clean_panel(spark, source_dir, S.FACTORS), S.FACTORS, 3)
 
 
 def all_method_bounds(panel: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def outliers_with_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def save_result(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the MAD bounds as the table ``panel_mad_bounds`` and return it as stored."""
-    bounds = outliers.fit_bounds(clean_panel(spark, source_dir), S.FACTORS, "MAD")
+    bounds = outliers.fit_bounds(clean_panel(spark, source_dir, S.FACTORS), S.FACTORS, "MAD")
     root = store.job_root(spark, source_dir, "results")
     store.save_result(bounds, "panel_mad_bounds", root)
     return store.load_result(spark, "panel_mad_bounds", root)
@@ -131,12 +131,12 @@ def trim_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bounds_percentile_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch 10th / 90th percentile bounds (rank error within 0.001)."""
-    return outliers.approx_percentile_bounds(clean_panel(spark, source_dir), S.FACTORS, 0.1, 0.9)
+    return outliers.approx_percentile_bounds(clean_panel(spark, source_dir, S.FACTORS), S.FACTORS, 0.1, 0.9)
 
 
 def bounds_mad_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """MAD bounds from sketch medians (rank error within 0.001 in both medians)."""
-    return outliers.approx_mad_bounds(clean_panel(spark, source_dir), S.FACTORS, 5)
+    return outliers.approx_mad_bounds(clean_panel(spark, source_dir, S.FACTORS), S.FACTORS, 5)
 
 
 PREP_SPLIT = YearSplit(test_start_year=2020, train_year_span=None, valid_year_span=2, test_year_span=2)

@@ -12,7 +12,7 @@ from panelspark.sources import tables
 
 
 def _labelled(spark: SparkSession, source_dir: str, split: YearSplit) -> DataFrame:
-    return label_split(clean_panel(spark, source_dir).select(S.DATE, S.INSTRUMENT), S.DATE, split)
+    return label_split(clean_panel(spark, source_dir, []).select(S.DATE, S.INSTRUMENT), S.DATE, split)
 
 
 def split_expanding(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def split_no_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def split_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run and set: rows, distinct dates and first and last date of the clean panel."""
-    per_date = clean_panel(spark, source_dir).groupBy(S.DATE).agg(F.count(F.lit(1)).alias("_rows"))
+    per_date = clean_panel(spark, source_dir, []).groupBy(S.DATE).agg(F.count(F.lit(1)).alias("_rows"))
     labels = []
     for r in run_registry(spark, source_dir):
         lab = run_split(r).label(F.col(S.DATE))

@@ -172,35 +172,57 @@ def upsert_latest(
     """Merge ``batch`` into the table at ``path``; per key the greatest ``order`` wins.
 
     Only partitions of ``partition_col`` that the batch touches are rewritten.
-    The merged partitions are first written to a staging folder named by
-    ``token``; a run that stops while partitions are being replaced is resumed
-    by calling again with the same token, which re-applies the staged rows
-    instead of recomputing them from a half-replaced table.  Replaying a batch
-    changes nothing, because the merge keeps the latest row per key.
+    The merged partitions are first written to a staging folder of this call,
+    named after ``token``, and then replace those of the table.  A call that
+    stops in between leaves its staging folder; the next call, with whatever
+    batch, first completes that replacement and then merges its own rows.
+    Replaying a batch changes nothing, because the merge keeps the latest row
+    per key.
     """
-    staging = f"{path.rstrip('/')}_staging/{token}"
-    staged = path_exists(spark, f"{staging}/_SUCCESS")
-    if not staged and not path_exists(spark, path):
+    pending = f"{path.rstrip('/')}_staging"
+    for staging in _unapplied(spark, pending):
+        _replace_partitions(spark, staging, path, keys, partition_col, schema)
+        _touch(spark, f"{staging}/{_APPLIED}")
+    rows = batch.select(*schema.fieldNames())
+    if not path_exists(spark, path):
         # A first batch goes straight to the table: replaying it after a stop merges
         # into whatever part was written, which holds only rows of this batch.
-        merged = latest_per_key(batch.select(*schema.fieldNames()), keys, order)
+        merged = latest_per_key(rows, keys, order)
         merged.repartitionByRange(partition_col, *keys).write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return
-    staged_here = False
-    if not staged:
-        current = read_at(spark, path, schema)
-        touched = batch.select(partition_col).distinct()
-        current = current.join(touched, partition_col, "left_semi")
-        merged = latest_per_key(current.unionByName(batch.select(*schema.fieldNames())), keys, order)
-        merged.repartitionByRange(partition_col, *keys).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        staged_here = True
-    staged_rows = read_at(spark, staging, schema)
+    touched = rows.select(partition_col).distinct()
+    current = read_at(spark, path, schema).join(touched, partition_col, "left_semi")
+    merged = latest_per_key(current.unionByName(rows), keys, order)
+    staging = f"{pending}/{token}-{uuid.uuid4().hex[:12]}"
+    merged.repartitionByRange(partition_col, *keys).write.partitionBy(partition_col).parquet(staging)
+    _replace_partitions(spark, staging, path, keys, partition_col, schema)
+    _touch(spark, f"{staging}/{_APPLIED}")
+    _delete_own(spark, staging)
+
+
+_APPLIED = "_APPLIED"  # marks a staging folder whose partitions are in the table
+
+
+def _unapplied(spark: SparkSession, pending: str) -> list[str]:
+    """Complete staging folders that haven't replaced their partitions yet."""
+    if not path_exists(spark, pending):
+        return []
+    fs, folder = _fs(spark, pending)
+    found = [str(status.getPath()) for status in fs.listStatus(folder)]
+    return sorted(f for f in found if path_exists(spark, f"{f}/_SUCCESS") and not path_exists(spark, f"{f}/{_APPLIED}"))
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, True).close()
+
+
+def _replace_partitions(spark: SparkSession, staging: str, path: str, keys: list[str], partition_col: str, schema) -> None:
     (
-        staged_rows.repartitionByRange(partition_col, *keys)
+        read_at(spark, staging, schema)
+        .repartitionByRange(partition_col, *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
-    if staged_here:
-        _delete_own(spark, staging)
