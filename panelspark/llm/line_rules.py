@@ -80,12 +80,15 @@ def cleaned(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     as they are; other columns are not read.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    rows = rows.withColumn("lines", F.split("text", "\n"))
-    rows = rows.withColumn("line_words", F.transform("lines", lambda line: F.filter(F.split(line, SPACES), lambda w: w != "")))
-    rows = rows.withColumn("words", F.flatten("line_words"))
+    # A line and its words stay in one struct: looked up in a second array, Spark may build that array anew for each line.
+    line = F.transform(
+        F.split("text", "\n"), lambda line: F.struct(line.alias("line"), F.filter(F.split(line, SPACES), lambda w: w != "").alias("words"))
+    )
+    rows = rows.withColumn("lines", F.filter(line, lambda x: F.size(x["words"]) > 0))
+    rows = rows.withColumn("words", F.flatten("lines.words"))
     rows = rows.withColumns(
         {
-            "full": F.filter("lines", lambda line, i: F.size(F.get("line_words", i)) > 0),
+            "full": F.col("lines.line"),
             "runs": F.transform(
                 F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))),
                 lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)),
@@ -101,11 +104,10 @@ def cleaned(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
             ),
         }
     )
-    verdicts = F.transform("lines", lambda line, i: (F.size(F.get("line_words", i)) > 0) & ~_line_fails(line, F.get("line_words", i)))
-    rows = rows.withColumns({"n_repeat_words": F.coalesce(_repeated_words(F.col("sorted_runs")), F.lit(0)), "passes": verdicts})
-    good = F.filter("lines", lambda line, i: F.get("passes", i))
+    rows = rows.withColumn("n_repeat_words", F.coalesce(_repeated_words(F.col("sorted_runs")), F.lit(0)))
+    good = F.filter("lines", lambda x: ~_line_fails(x["line"], x["words"]))
     # Of equal lines the first one stays.
-    rows = rows.withColumn("clean_text", F.array_join(F.array_distinct(good), "\n"))
+    rows = rows.withColumn("clean_text", F.array_join(F.array_distinct(good["line"]), "\n"))
     n_words = F.size("words")
     failed = (n_words < MIN_WORDS) | (F.col("n_repeat_words") * 100 > n_words * MAX_REPEATED_PERCENT)
     share = F.coalesce(F.try_divide(F.length("clean_text"), F.length("text")), F.lit(0.0))
