@@ -24,7 +24,9 @@ def _quarantine(tagged: DataFrame, columns: list[str]) -> DataFrame:
     return tagged.where(F.col("reason").isNotNull()).select(*columns, "reason")
 
 
-def clean_panel(raw: DataFrame, instruments: DataFrame, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def clean_panel(
+    raw: DataFrame, instruments: DataFrame, columns: list[str] | None = None, all_versions: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The clean panel (one row per date and normalised code) and the quarantine.
 
     Codes are trimmed and upper-cased; records with a NULL date or code, or a
@@ -35,7 +37,8 @@ def clean_panel(raw: DataFrame, instruments: DataFrame, columns: list[str] | Non
 
     With ``columns``, the clean panel holds only these besides its key and
     ``loaded_at``, and no others are read or shuffled.  Deliveries that agree in
-    all three are copies, so the same one wins whatever the columns.
+    all three are copies, so the same one wins whatever the columns.  With
+    ``all_versions``, every delivery is kept, once per ``loaded_at``.
     """
     wanted = [c for c in S.PANEL_COLUMNS if columns is None or c in (*S.KEY, S.LOADED_AT, *columns)]
     codes = instruments.select(normalize_code(F.col("instrument")).alias("_code"), F.lit(True).alias("_known"))
@@ -51,7 +54,8 @@ def clean_panel(raw: DataFrame, instruments: DataFrame, columns: list[str] | Non
     tagged = tagged.withColumn("reason", reason)
     quarantine = _quarantine(tagged.withColumn(S.INSTRUMENT, F.col("_raw_instrument")), S.PANEL_COLUMNS)
     valid = tagged.where(F.col("reason").isNull()).select(*wanted)
-    latest = latest_per_key(valid, S.KEY, [S.LOADED_AT])
+    keys, order = ([*S.KEY, S.LOADED_AT], []) if all_versions else (S.KEY, [S.LOADED_AT])
+    latest = latest_per_key(valid, keys, order)
     clean = latest.select(
         S.DATE,
         S.INSTRUMENT,

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from panelspark.operators.outliers import clip_value, percentile_bounds
 
 
-
 @dataclass
 class Prep:
     """Per-window clipping bounds and standardisation of each factor."""
@@ -60,11 +59,11 @@ class Prep:
         return df.where(complete).select(*keep, *[self.z(f).alias(f"z_{f}") for f in self.factors])
 
 
-def fit_prep(train: DataFrame, factors: Sequence[str], window: str, **kw) -> Prep:
+def fit_prep(train: DataFrame, factors: Sequence[str], window: str) -> Prep:
     """Fit clipping bounds and standardisation per window on ``train``'s rows."""
     factors = list(factors)
     prep = Prep(factors, window)
-    bounds = percentile_bounds(train, factors, 0.1, 0.9, by=[window], **kw).collect()
+    bounds = percentile_bounds(train, factors, 0.1, 0.9, by=[window]).collect()
     for r in bounds:
         prep.bounds.setdefault(r[window], {})[r["factor"]] = (r["lower"], r["upper"])
     aggs = []
@@ -166,7 +165,7 @@ def fit_svr(
     target: str,
     epsilon: float = 0.01,
     lam: float = 1e-3,
-    max_steps: int = 25,
+    max_steps: int = 100,
     tol: float = 1e-10,
 ) -> dict:
     """Linear support-vector regression with squared epsilon-insensitive loss, per window.
@@ -199,5 +198,5 @@ def fit_svr(
             moved = max(moved, float(np.max(np.abs(new - theta[w]))))
             theta[w] = new
         if moved < tol:
-            break
-    return {w: (float(t[0]), t[1:]) for w, t in theta.items()}
+            return {w: (float(t[0]), t[1:]) for w, t in theta.items()}
+    raise ValueError(f"the support-vector fit didn't converge in {max_steps} steps")

@@ -16,15 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.cleaning import finite_or_null
-from panelspark.operators.quantiles import approx_quantiles, quantiles
+from panelspark.operators.quantiles import held, number, quantiles, with_group_row
+from panelspark.sources.store import written
 
 METHODS = ("Percentile", "MAD", "Sigma")
 
 
-def long_values(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and column: ``(keys..., factor, value)``, NULLs kept."""
-    packed = F.array(*[F.struct(F.lit(c).alias("factor"), finite_or_null(F.col(f"`{c}`").cast("double")).alias("value")) for c in cols])
-    return df.select(*[F.col(f"`{k}`") for k in keys], F.inline(packed))
+def _long(wide: DataFrame, by: Sequence[str], cols: Sequence[str], values: dict) -> DataFrame:
+    """Reshape one row per group into one row per group and column; ``values`` maps names to functions of a column's index."""
+    rows = [F.struct(F.lit(c).alias("factor"), *[make(i).alias(name) for name, make in values.items()]) for i, c in enumerate(cols)]
+    return wide.select(*by, F.inline(F.array(*rows)))
 
 
 def _check_fraction(lo: float, hi: float) -> None:
@@ -37,32 +38,34 @@ def _check_multiplier(n: float) -> None:
         raise ValueError(f"multiplier must be >= 0, got {n}")
 
 
-def percentile_bounds(
-    df: DataFrame, cols: Sequence[str], lo: float = 0.05, hi: float = 0.95, by: Sequence[str] = (), **kw
-) -> DataFrame:
-    """Exact interpolated quantiles ``lo`` and ``hi`` of each column."""
+def percentile_bounds(df: DataFrame, cols: Sequence[str], lo: float = 0.05, hi: float = 0.95, by: Sequence[str] = ()) -> DataFrame:
+    """Exact interpolated quantiles ``lo`` and ``hi`` of each column; NULL for a column without values."""
     _check_fraction(lo, hi)
-    keys = [*by, "factor"]
-    q = quantiles(long_values(df, cols, by), keys, "value", {"lower": lo, "upper": hi}, **kw)
-    return _complete(df, cols, by, q.select(*keys, "lower", "upper"))
+    probs = {f"{side}{i}": (c, q) for i, c in enumerate(cols) for side, q in (("lower", lo), ("upper", hi))}
+    wide = quantiles(df, by, probs)
+    return _long(wide, by, cols, {s: lambda i, s=s: F.col(f"{s}{i}") for s in ("lower", "upper")})
 
 
-def mad_bounds(df: DataFrame, cols: Sequence[str], n: float = 5, by: Sequence[str] = (), **kw) -> DataFrame:
+def _deviation_medians(df: DataFrame, cols: Sequence[str], medians: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``medians`` (a stored table with ``median<i>`` columns) with ``mad<i>``, the median distance from them."""
+    rows = with_group_row(df.select(*by, *[number(c).alias(f"_x{i}") for i, c in enumerate(cols)]), medians, by)
+    away = rows.select(*by, *[F.abs(F.col(f"_x{i}") - F.col(f"median{i}")).alias(f"_d{i}") for i in range(len(cols))])
+    mads = quantiles(away, by, {f"mad{i}": (f"_d{i}", 0.5) for i in range(len(cols))})
+    return with_group_row(mads, medians, by)
+
+
+def _around_median(n: float, side: int):
+    return lambda i: F.col(f"median{i}") + F.lit(side * float(n)) * F.col(f"mad{i}")
+
+
+def mad_bounds(df: DataFrame, cols: Sequence[str], n: float = 5, by: Sequence[str] = ()) -> DataFrame:
     """``median -/+ n * median(|x - median|)``, with no normal-consistency constant."""
     _check_multiplier(n)
-    keys = [*by, "factor"]
-    values = long_values(df, cols, by)
-    med = quantiles(values, keys, "value", {"median": 0.5}, **kw).select(*keys, "median")
-    dev = values.join(med, keys).select(*keys, "median", F.abs(F.col("value") - F.col("median")).alias("dev"))
-    mad = quantiles(dev, keys, "dev", {"mad": 0.5}, **kw).select(*keys, "mad")
-    out = med.join(mad, keys).select(
-        *keys,
-        "median",
-        "mad",
-        (F.col("median") - F.lit(float(n)) * F.col("mad")).alias("lower"),
-        (F.col("median") + F.lit(float(n)) * F.col("mad")).alias("upper"),
-    )
-    return _complete(df, cols, by, out, extra=("median", "mad"))
+    with held(df.select(*by, *cols)) as rows:
+        medians = quantiles(rows, by, {f"median{i}": (c, 0.5) for i, c in enumerate(cols)})
+        wide = _deviation_medians(rows, cols, medians, by)
+    values = {s: lambda i, s=s: F.col(f"{s}{i}") for s in ("median", "mad")}
+    return _long(wide, by, cols, values | {"lower": _around_median(n, -1), "upper": _around_median(n, 1)})
 
 
 def sigma_bounds(df: DataFrame, cols: Sequence[str], n: float = 3, by: Sequence[str] = ()) -> DataFrame:
@@ -91,15 +94,6 @@ def sigma_bounds(df: DataFrame, cols: Sequence[str], n: float = 3, by: Sequence[
     return grouped.select(*by, F.inline(packed))
 
 
-def _complete(df: DataFrame, cols, by, bounds: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Give columns with no value a row of NULL bounds (global bounds only)."""
-    if by:
-        return bounds
-    spark = df.sparkSession
-    names = spark.createDataFrame([(c,) for c in cols], "factor string")
-    return names.join(bounds, "factor", "left").select("factor", *extra, "lower", "upper")
-
-
 def fit_bounds(df: DataFrame, cols: Sequence[str], method: str = "Percentile", by: Sequence[str] = (), **params) -> DataFrame:
     """Bounds by method name, with the outlier-treatment defaults.
 
@@ -108,67 +102,60 @@ def fit_bounds(df: DataFrame, cols: Sequence[str], method: str = "Percentile", b
     Spark job runs.
     """
     if method == "Percentile":
-        return percentile_bounds(df, cols, params.get("lo", 0.1), params.get("hi", 0.9), by=by, **_kw(params))
+        return percentile_bounds(df, cols, params.get("lo", 0.1), params.get("hi", 0.9), by=by)
     if method == "MAD":
-        return mad_bounds(df, cols, params.get("n_mad", 5), by=by, **_kw(params)).select(*by, "factor", "lower", "upper")
+        return mad_bounds(df, cols, params.get("n_mad", 5), by=by).select(*by, "factor", "lower", "upper")
     if method == "Sigma":
         return sigma_bounds(df, cols, params.get("n_sigma", 3), by=by)
     raise ValueError(f"unknown outlier method {method!r}; expected one of {METHODS}")
 
 
-def fit_all_bounds(df: DataFrame, cols: Sequence[str], lo: float = 0.1, hi: float = 0.9, n_mad: float = 5, n_sigma: float = 3, **kw) -> DataFrame:
+def fit_all_bounds(df: DataFrame, cols: Sequence[str], lo: float = 0.1, hi: float = 0.9, n_mad: float = 5, n_sigma: float = 3) -> DataFrame:
     """Percentile, MAD and Sigma bounds in one long table ``(factor, method, lower, upper)``.
 
     The percentile bounds and the MAD median come from one exact-quantile
-    pass; the MAD deviation median needs a second.
+    search; the MAD deviation median needs a second.
     """
     _check_fraction(lo, hi)
     _check_multiplier(n_mad)
     _check_multiplier(n_sigma)
-    values = long_values(df, cols)
-    q = quantiles(values, ["factor"], "value", {"lower": lo, "upper": hi, "median": 0.5}, **kw).select("factor", "lower", "upper", "median")
-    dev = values.join(q.select("factor", "median"), "factor").select(
-        "factor", "median", F.abs(F.col("value") - F.col("median")).alias("dev")
-    )
-    mad = quantiles(dev, ["factor"], "dev", {"mad": 0.5}, **kw).select("factor", "mad")
-    mad_b = q.join(mad, "factor").select(
-        "factor",
-        F.lit("MAD").alias("method"),
-        (F.col("median") - F.lit(float(n_mad)) * F.col("mad")).alias("lower"),
-        (F.col("median") + F.lit(float(n_mad)) * F.col("mad")).alias("upper"),
-    )
-    pct = q.select("factor", F.lit("Percentile").alias("method"), "lower", "upper")
-    sig = sigma_bounds(df, cols, n_sigma).select("factor", F.lit("Sigma").alias("method"), "lower", "upper")
-    names = df.sparkSession.createDataFrame([(c, m) for c in cols for m in METHODS], "factor string, method string")
-    return names.join(pct.unionByName(mad_b).unionByName(sig), ["factor", "method"], "left")
-
-
-def _kw(params: dict) -> dict:
-    return {k: params[k] for k in ("accuracy", "exact_below") if k in params}
+    points = (("lower", lo), ("upper", hi), ("median", 0.5))
+    with held(df.select(*cols)) as rows:
+        found = quantiles(rows, [], {f"{name}{i}": (c, q) for i, c in enumerate(cols) for name, q in points})
+        wide = _deviation_medians(rows, cols, found, [])
+        sigma = written(sigma_bounds(rows, cols, n_sigma))
+    percentile = _long(wide, [], cols, {s: lambda i, s=s: F.col(f"{s}{i}") for s in ("lower", "upper")})
+    mad = _long(wide, [], cols, {"lower": _around_median(n_mad, -1), "upper": _around_median(n_mad, 1)})
+    parts = [
+        b.select("factor", F.lit(method).alias("method"), "lower", "upper")
+        for method, b in zip(METHODS, (percentile, mad, sigma))
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _sketched(df: DataFrame, columns: dict[str, Column], probs: dict[str, float], accuracy: int) -> DataFrame:
+    """One row with ``<prob><i>`` for each column: a value within ``1 / accuracy`` of the quantile's rank."""
+    sketches = df.agg(*[F.percentile_approx(x, list(probs.values()), accuracy).alias(name) for name, x in columns.items()])
+    return sketches.select(*[F.col(c)[j].alias(f"{p}{i}") for i, c in enumerate(columns) for j, p in enumerate(probs)])
 
 
 def approx_percentile_bounds(df: DataFrame, cols: Sequence[str], lo: float = 0.1, hi: float = 0.9, accuracy: int = 10_000) -> DataFrame:
     """Sketch percentile bounds: each bound is a value of the column within ``1/accuracy`` in rank."""
     _check_fraction(lo, hi)
-    q = approx_quantiles(long_values(df, cols), ["factor"], "value", {"lower": lo, "upper": hi}, accuracy)
-    return _complete(df, cols, (), q.select("factor", "lower", "upper"))
+    wide = _sketched(df, {c: number(c) for c in cols}, {"lower": lo, "upper": hi}, accuracy)
+    return _long(wide, [], cols, {s: lambda i, s=s: F.col(f"{s}{i}") for s in ("lower", "upper")})
 
 
 def approx_mad_bounds(df: DataFrame, cols: Sequence[str], n: float = 5, accuracy: int = 10_000) -> DataFrame:
-    """MAD bounds from sketch medians of ``x`` and of ``|x - m'|``."""
+    """MAD bounds from sketch medians of ``x`` and of its distance from the first median."""
     _check_multiplier(n)
-    values = long_values(df, cols)
-    med = approx_quantiles(values, ["factor"], "value", {"median": 0.5}, accuracy).select("factor", "median")
-    dev = values.join(med, "factor").select("factor", "median", F.abs(F.col("value") - F.col("median")).alias("dev"))
-    mad = approx_quantiles(dev, ["factor"], "dev", {"mad": 0.5}, accuracy).select("factor", "mad")
-    out = med.join(mad, "factor").select(
-        "factor",
-        "median",
-        "mad",
-        (F.col("median") - F.lit(float(n)) * F.col("mad")).alias("lower"),
-        (F.col("median") + F.lit(float(n)) * F.col("mad")).alias("upper"),
-    )
-    return _complete(df, cols, (), out, extra=("median", "mad"))
+    with held(df.select(*cols)) as rows:
+        medians = written(_sketched(rows, {c: number(c) for c in cols}, {"median": 0.5}, accuracy))
+        centre = medians.first()
+        away = {c: F.abs(number(c) - F.lit(centre[f"median{i}"])) for i, c in enumerate(cols)}
+        wide = with_group_row(written(_sketched(rows, away, {"mad": 0.5}, accuracy)), medians, [])
+    values = {s: lambda i, s=s: F.col(f"{s}{i}") for s in ("median", "mad")}
+    return _long(wide, [], cols, values | {"lower": _around_median(n, -1), "upper": _around_median(n, 1)})
 
 
 def bounds_literals(bounds: DataFrame) -> dict[str, tuple[float | None, float | None]]:

@@ -6,10 +6,8 @@ number of smaller forecasts (ties share a rank) and
 when the forecast exceeds the value at sorted position ``c - 1``, a row's
 decile is one plus the number of the nine thresholds
 ``v[ceil((d - 1) n / 10) - 1]`` (``d = 2..10``) its forecast exceeds.  The
-thresholds are exact order statistics per date: a date of at most 100,000
-forecasts is sorted as one bounded array, a larger one goes through the
-sketch-bracketed selection, so no unbounded group is gathered in one task.
-Rows are then labelled by comparing against the thresholds.
+thresholds are exact order statistics per date, found without gathering a
+date in one task.  Rows are then labelled by comparing against the thresholds.
 """
 
 from __future__ import annotations
@@ -26,11 +24,9 @@ PERIODS_PER_YEAR = 12
 
 
 def decile_thresholds(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Per group: ``n`` and the thresholds ``t2..t10`` of the forecast deciles."""
-    targets = {
-        f"t{d}": ((d - 1) / 10.0, lambda n, d=d: F.floor(((d - 1) * n + 9) / 10).cast("long") - 1) for d in range(2, 11)
-    }
-    return order_statistics(df, by, value, targets)
+    """Per group: the thresholds ``t2..t10`` of the forecast deciles."""
+    targets = {f"t{d}": (value, (d - 1) / 10, f"floor(({d - 1} * {{n}} + 9) / 10) - 1") for d in range(2, 11)}
+    return order_statistics(df, by, targets, accuracy=1000).select(*by, *targets)
 
 
 def assign_deciles(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:

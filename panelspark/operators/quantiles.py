@@ -1,206 +1,138 @@
-"""Exact order statistics and quantiles per group, without gathering a group.
+"""Exact order statistics and quantiles of many columns per group, without gathering a group.
 
 Spark's exact ``percentile`` keeps every value of a group in one aggregation
 buffer, so one large group (or a global quantile) ends up whole in one task.
-Here each requested position is found in two steps:
-
-1. A rank sketch (``percentile_approx``) brackets the target position with a
-   value interval ``[a, b]`` whose rank width is a small multiple of the
-   sketch error.
-2. One pass counts, per group and bracket, the values below ``a`` and the
-   distinct values inside ``[a, b]`` with their counts; both are partial
-   aggregates, so hot groups and repeated values are combined map-side.  A
-   running sum over the few distinct values inside the bracket then gives
-   each value's exact rank range, and the value whose range holds the target
-   position is the answer.
-
-Groups of at most ``exact_below`` values skip all of this: their values are
-sorted as one bounded array per group and the positions are read directly.
-If a sketch bracket ever misses its position, that group is recomputed with
-an unbounded bracket.  The result is exact either way.
-
-The per-group result is small (one row per group) and is persisted; the
-narrow value table is persisted only while the passes run, and bracket
-results of large groups are checkpointed to the session's checkpoint folder.
+Here a position is found in three passes over the wide rows:
+
+1. A rank sketch of every column brackets each position between two values.
+   A group with fewer values than the sketch can tell apart is bracketed whole.
+2. The values below each bracket are counted.
+3. Only the values inside a bracket, ``8 / accuracy`` of all, are emitted; they
+   are counted per distinct value and ranked by a running sum.
+
+Data of every size takes this one way.  The rows themselves are never
+shuffled, because brackets are inlined as literals or, for grouped quantiles,
+joined from a table with one row per group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.sources.store import checkpointed, ensure_checkpoint_dir
+from panelspark.sources.store import written
 
-PositionFn = Callable[[Column], Column]
+def number(column: str) -> Column:
+    """The column as a double, NaN and infinities as NULL."""
+    return F.expr(f"if(abs(double(`{column}`)) < double('Infinity'), double(`{column}`), NULL)")
 
-_INF = float("inf")
 
+@contextmanager
+def held(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``df`` for several passes, unless its owner caches it already."""
+    if df.storageLevel.useMemory or df.storageLevel.useDisk:
+        yield df
+        return
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
 
-def _clean_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    v = F.col(f"`{value}`").cast("double")
-    return df.select(*[F.col(f"`{k}`") for k in keys], v.alias("_v")).where(
-        v.isNotNull() & ~F.isnan(v) & (F.abs(v) != _INF)
-    )
 
+def with_group_row(rows: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Add the columns of ``groups``, a stored table with one row per group, to ``rows``.
 
-def _find(vals: DataFrame, brackets: DataFrame, keys: list[str], tags: dict, n_brackets: int) -> DataFrame:
-    """Values at the target positions, given one row of brackets (one per fraction) per group."""
-    j = vals.join(brackets, keys)
-    exploded = j.select(*keys, "_n", F.explode(F.sequence(F.lit(0), F.lit(n_brackets - 1))).alias("_bi"), "_v", "_a", "_b")
-    lo = F.col("_a")[F.col("_bi")]
-    hi = F.col("_b")[F.col("_bi")]
-    # Values above a bracket are dropped, values below it count under a NULL value,
-    # values inside it are counted per distinct value.
-    marked = exploded.where(F.col("_v") <= hi).select(
-        *keys, "_n", "_bi", F.when(F.col("_v") >= lo, F.col("_v")).alias("_x")
-    )
-    counted = marked.groupBy(*keys, "_n", "_bi", "_x").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys, "_bi").orderBy(F.col("_x").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    Without ``by`` the table has a single row, whose values become literals.
+    """
+    if by:
+        return rows.join(groups, list(by), how)
+    row = groups.first()
+    return rows.withColumns(
+        {f.name: F.lit(row[f.name]) if row[f.name] is not None else F.lit(None).cast(f.dataType) for f in groups.schema.fields}
     )
-    ranked = counted.withColumn("_cum", F.sum("_c").over(w)).where(F.col("_x").isNotNull())
-    start = F.col("_cum") - F.col("_c")
-    end = F.col("_cum") - 1
+
+
+def _brackets(rows: DataFrame, by: list[str], targets: list, accuracy: int) -> DataFrame:
+    """Per group and target: the count ``_n`` and values ``_low`` and ``_high`` on both sides of the position."""
+    margin = 4.0 / accuracy
+    points: dict[str, list[float]] = {}
+    for value, fraction, _ in targets:
+        points.setdefault(value, []).extend((max(fraction - margin, 0.0), min(fraction + margin, 1.0)))
     aggs = []
-    for tag, (bracket_index, pos_fn) in tags.items():
-        pos = pos_fn(F.col("_n"))
-        hit = (F.col("_bi") == bracket_index) & (start <= pos) & (pos <= end)
-        aggs.append(F.max(F.when(hit, F.col("_x"))).alias(tag))
-    return ranked.groupBy(*keys, "_n").agg(*aggs)
+    for value, at in points.items():
+        listed = ", ".join(f"{p!r}D" for p in at)
+        aggs += [F.expr(f"count({value}) AS _n{value}"), F.expr(f"percentile_approx({value}, array({listed}), {accuracy}) AS _s{value}")]
+    out, used = [], dict.fromkeys(points, 0)
+    for i, (value, fraction, _) in enumerate(targets):
+        low, high = used[value], used[value] + 1
+        used[value] += 2
+        out += [
+            f"_n{value} AS _n{i}",
+            f"if(_n{value} > {accuracy} AND {fraction > margin}, _s{value}[{low}], double('-Infinity')) AS _low{i}",
+            f"if(_n{value} > {accuracy} AND {fraction < 1 - margin}, _s{value}[{high}], double('Infinity')) AS _high{i}",
+        ]
+    return rows.groupBy(*by).agg(*aggs).selectExpr(*by, *out)
 
 
 def order_statistics(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    targets: dict[str, tuple[float, PositionFn]],
-    accuracy: int = 100_000,
-    exact_below: int = 100_000,
+    df: DataFrame, by: Sequence[str], targets: dict[str, tuple[str, float, str]], accuracy: int = 20_000
 ) -> DataFrame:
-    """Exact values at chosen sorted positions of ``value`` within each group.
-
-    ``targets`` maps an output column to ``(fraction, position)``: the
-    position is a function of the group's count ``n`` giving a 0-based index
-    into the group's sorted non-NULL values, and the fraction is roughly
-    ``position / n`` (it only guides the sketch).  NULL, NaN and infinite
-    values are skipped.  A target whose position falls outside ``[0, n-1]``
-    is NULL.  Output: the keys, ``n`` and one column per target; groups with
-    no value are absent.
+    """Exact values at chosen sorted positions of columns within each group.
+
+    ``targets`` maps an output column to ``(column, fraction, position)``.  The position is an SQL
+    expression of ``{n}``, the column's count of values in the group; it counts from 0 and lies within one of
+    ``fraction * n``.
+    NULL, NaN and infinite values are skipped.  Output, one row per group: the keys, and for each target
+    ``name``, ``name_next`` (the value one position later) and ``name_n`` (the count).  Positions outside the
+    values give NULL.
     """
-    keys = list(keys)
-    ensure_checkpoint_dir(df.sparkSession)
-    vals = _clean_values(df, keys, value).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _order_statistics(vals, keys, targets, accuracy, exact_below)
-    finally:
-        vals.unpersist()
-
-
-def _order_statistics(vals: DataFrame, keys: list[str], targets: dict, accuracy: int, exact_below: int) -> DataFrame:
-    delta = 4.0 / accuracy
-    fractions = sorted({f for f, _ in targets.values()})
-    bracket_of = {f: i for i, f in enumerate(fractions)}
-    sketch_points = sorted({min(max(f + s * delta, 0.0), 1.0) for f in fractions for s in (-1, 1)})
-    point_index = {p: i for i, p in enumerate(sketch_points)}
-    counts = vals.groupBy(*keys).agg(F.count("_v").alias("_n"))
-    sized = vals.join(counts, keys)
-    small = F.col("_n") <= exact_below
-    # Groups of at most ``exact_below`` values are sorted whole (a bounded array per
-    # group); larger groups only feed a rank sketch here.
-    agg = sized.groupBy(*keys, "_n").agg(
-        F.array_sort(F.collect_list(F.when(small, F.col("_v")))).alias("_arr"),
-        F.percentile_approx(F.when(~small, F.col("_v")), sketch_points, accuracy).alias("_sk"),
-    )
-    picked = [
-        F.when(small & (fn(F.col("_n")) >= 0) & (fn(F.col("_n")) < F.col("_n")), F.element_at("_arr", (fn(F.col("_n")) + 1).cast("int"))).alias(t)
-        for t, (_, fn) in targets.items()
-    ]
-    stats = agg.select(*keys, "_n", "_sk", *picked).persist(StorageLevel.MEMORY_AND_DISK)
-    direct = stats.where(small).select(*keys, "_n", *targets)
-    large = stats.where(~small)
-    if large.count() == 0:
-        return direct.withColumnRenamed("_n", "n")
-
-    def bound(f: float, side: int) -> Column:
-        p = min(max(f + side * delta, 0.0), 1.0)
-        if (side < 0 and p <= 0.0) or (side > 0 and p >= 1.0):
-            return F.lit(-_INF if side < 0 else _INF)
-        return F.col("_sk")[point_index[p]]
-
-    brackets = large.select(
-        *keys,
-        "_n",
-        F.array(*[bound(f, -1) for f in fractions]).alias("_a"),
-        F.array(*[bound(f, 1) for f in fractions]).alias("_b"),
-    )
-    tags = {t: (bracket_of[f], fn) for t, (f, fn) in targets.items()}
-    large_vals = vals.join(large.select(*keys), keys, "left_semi")
-    found = checkpointed(_find(large_vals, brackets, keys, tags, len(fractions)))
-
-    miss_any = F.lit(False)
-    for t, (_, fn) in targets.items():
-        pos = fn(F.col("_n"))
-        miss_any = miss_any | (F.col(t).isNull() & (pos >= 0) & (pos < F.col("_n")))
-    failed = found.where(miss_any).select(*keys)
-    if failed.limit(1).count() > 0:
-        # A missed bracket (never expected) is recomputed exactly, for that group only,
-        # with one unbounded bracket per fraction.
-        full = counts.join(failed, keys, "left_semi").select(
-            *keys,
-            "_n",
-            F.array(*[F.lit(-_INF) for _ in fractions]).alias("_a"),
-            F.array(*[F.lit(_INF) for _ in fractions]).alias("_b"),
+    by, names = list(by), list(targets)
+    columns = {c: f"_v{i}" for i, c in enumerate(dict.fromkeys(c for c, _, _ in targets.values()))}
+    wanted = [(columns[c], fraction, position) for c, fraction, position in targets.values()]
+    with held(df.select(*[F.col(f"`{k}`") for k in by], *[number(c).alias(v) for c, v in columns.items()])) as rows:
+        brackets = written(_brackets(rows, by, wanted, accuracy))
+        below = [F.expr(f"count_if({v} < _low{i}) AS _below{i}") for i, (v, _, _) in enumerate(wanted)]
+        counts = written(with_group_row(rows, brackets, by).groupBy(*by).agg(*below))
+        at = [f"bigint({position.format(n=f'_n{i}')}) - _below{i} AS _at{i}" for i, (_, _, position) in enumerate(wanted)]
+        found = written(with_group_row(brackets, counts, by).selectExpr(*brackets.columns, *at))
+        inside = ", ".join(
+            f"if({v} BETWEEN _low{i} AND _high{i}, struct({i} AS _target, {v} AS _x, bigint(_at{i}) AS _at), NULL)"
+            for i, (v, _, _) in enumerate(wanted)
         )
-        second = _find(vals.join(failed, keys, "left_semi"), full, keys, tags, len(fractions))
-        found = checkpointed(found.join(failed, keys, "left_anti").unionByName(second))
-    return direct.unionByName(found).withColumnRenamed("_n", "n")
-
-
-def quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: dict[str, float],
-    accuracy: int = 100_000,
-    exact_below: int = 100_000,
-) -> DataFrame:
-    """Exact linearly interpolated quantiles of ``value`` per group.
+        values = with_group_row(rows, found, by).selectExpr(*by, f"inline(array_compact(array({inside})))")
+        counted = values.groupBy(*by, "_target", "_at", "_x").agg(F.count(F.lit(1)).alias("_count"))
+        ranked = counted.withColumn("_end", F.sum("_count").over(Window.partitionBy(*by, "_target").orderBy("_x")))
+        picks = [
+            F.expr(f"max(if(_target = {i} AND _at + {later} >= _end - _count AND _at + {later} < _end, _x, NULL)) AS {name}{suffix}")
+            for i, name in enumerate(names)
+            for later, suffix in enumerate(("", "_next"))
+        ]
+        picked = ranked.groupBy(*by).agg(*picks)
+        out = [c for i, n in enumerate(names) for c in (n, f"{n}_next", f"_n{i} AS {n}_n")]
+        return written(with_group_row(picked, found, by, "right").selectExpr(*by, *out))
+
+
+def quantiles(df: DataFrame, by: Sequence[str], probs: dict[str, tuple[str, float]], accuracy: int = 20_000) -> DataFrame:
+    """Exact linearly interpolated quantiles of columns per group, one row per group.
 
     Quantile ``q`` of ``n`` sorted values sits at position ``q (n - 1)``
     counted from 0, interpolating between its two neighbours (the rule of
     NumPy's and pandas' default).  ``probs`` maps output columns to
-    quantiles.  Output: keys, ``n`` and one column per quantile.
+    ``(column, q)``.  A column without values gives NULL.
     """
-    for name, q in probs.items():
+    for name, (_, q) in probs.items():
         if not 0.0 <= q <= 1.0:
             raise ValueError(f"quantile {name}={q} is outside [0, 1]")
-    targets = {}
-    for name, q in probs.items():
-        targets[f"_{name}_lo"] = (q, lambda n, q=q: F.floor(F.lit(q) * (n - 1)).cast("long"))
-        targets[f"_{name}_hi"] = (
-            q,
-            lambda n, q=q: F.least(F.floor(F.lit(q) * (n - 1)).cast("long") + 1, n - 1),
-        )
-    stats = order_statistics(df, keys, value, targets, accuracy, exact_below)
-    out = [*[F.col(f"`{k}`") for k in keys], F.col("n")]
-    for name, q in probs.items():
-        pos = F.lit(q) * (F.col("n") - 1)
-        frac = pos - F.floor(pos)
-        lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
-        out.append(F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac).alias(name))
-    return stats.select(*out)
-
-
-def approx_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float], accuracy: int = 10_000
-) -> DataFrame:
-    """Sketch quantiles: each is a value of the group within ``1/accuracy`` of the target rank."""
-    vals = _clean_values(df, keys, value)
-    names = list(probs)
-    agg = vals.groupBy(*keys).agg(
-        F.count("_v").alias("n"), F.percentile_approx("_v", [probs[n] for n in names], accuracy).alias("_q")
-    )
-    return agg.select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    targets = {name: (c, q, f"floor({float(q)!r}D * ({{n}} - 1))") for name, (c, q) in probs.items()}
+    stats = order_statistics(df, by, targets, accuracy)
+    out = []
+    for name, (_, q) in probs.items():
+        position = f"{float(q)!r}D * ({name}_n - 1)"
+        part = f"({position} - floor({position}))"
+        out.append(f"if({part} = 0, {name}, {name} + ({name}_next - {name}) * {part}) AS {name}")
+    return stats.selectExpr(*by, *out)

@@ -66,3 +66,24 @@ def accuracy_f1(scored: DataFrame, by: list[str], label: str = "label", predicte
         for lab in S.SENTIMENT_LABELS
     ]
     return stats.select(*by, F.col("n").cast("long"), "accuracy", (sum(f1) / len(f1)).alias("f1"))
+
+
+def lexicon(phrases: DataFrame, text: str = "sentence", label: str = "label") -> DataFrame:
+    """How strongly each word marks each label: ``word, label, n_label, n_other, log_odds``.
+
+    A word is an unbroken run of letters in lower case and counts once per
+    sentence.  ``log_odds`` compares the odds of meeting the word in sentences
+    with the label and in others, with half a sentence added to every count.
+    """
+    totals = phrases.agg(*[F.count_if(F.col(label) == lab).alias(lab) for lab in S.SENTIMENT_LABELS]).first()
+    words = F.array_distinct(F.transform(F.regexp_extract_all(F.col(text), F.lit(r"(\p{L}+)")), F.lower))
+    counts = phrases.select(label, F.explode(words).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("_all"), *[F.count_if(F.col(label) == lab).alias(lab) for lab in S.SENTIMENT_LABELS]
+    )
+    rows = []
+    for lab in S.SENTIMENT_LABELS:
+        held, other = F.col(lab), F.col("_all") - F.col(lab)
+        rest = sum(totals) - totals[lab]
+        odds = F.log((held + 0.5) / (totals[lab] - held + 0.5)) - F.log((other + 0.5) / (rest - other + 0.5))
+        rows.append(F.struct(F.lit(lab).alias("label"), held.alias("n_label"), other.alias("n_other"), odds.alias("log_odds")))
+    return counts.select("word", F.inline(F.array(*rows)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark import schema as S
-from panelspark.operators.outliers import long_values
+from panelspark.operators.quantiles import number
 from panelspark.plans.common import clean_panel
 
 
@@ -17,13 +17,15 @@ def information_coefficients(panel: DataFrame, factors, target: str = S.DEFAULT_
     combined in every task before the shuffle.  Dates where either side does
     not vary give NULL.
     """
-    values = long_values(panel, factors, [S.DATE, target]).where(F.col("value").isNotNull() & F.col(target).isNotNull())
-    return values.groupBy(S.DATE, "factor").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.when(
-            (F.var_pop("value") > 0) & (F.var_pop(target) > 0), F.corr("value", target)
-        ).alias("ic"),
-    )
+    y, rows = F.col(target), []
+    aggs = []
+    for i, f in enumerate(factors):
+        x = F.when(y.isNotNull(), number(f))
+        paired = F.when(x.isNotNull(), y)
+        varies = (F.var_pop(x) > 0) & (F.var_pop(paired) > 0)
+        aggs += [F.count(x).alias(f"n{i}"), F.when(varies, F.corr(x, paired)).alias(f"ic{i}")]
+        rows.append(F.struct(F.lit(f).alias("factor"), F.col(f"n{i}").alias("n"), F.col(f"ic{i}").alias("ic")))
+    return panel.groupBy(S.DATE).agg(*aggs).select(S.DATE, F.inline(F.array(*rows))).where(F.col("n") > 0)
 
 
 def factor_ic_series(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelspark.operators import outliers
 from panelspark.operators.quantiles import order_statistics, quantiles
@@ -64,9 +65,9 @@ def test_errors(frame):
         outliers.mad_bounds(frame, ["x"], -1)
 
 
-@pytest.mark.parametrize("kw", [{}, {"exact_below": 0}, {"exact_below": 0, "accuracy": 20}])
-def test_exact_quantiles_match_numpy(spark, kw):
-    # Heavy-tailed groups of very different sizes, one with half its values tied.
+@pytest.mark.parametrize("accuracy", [20_000, 500])
+def test_exact_quantiles_match_numpy(spark, accuracy):
+    # Heavy-tailed groups of very different sizes, one with half its values tied; the coarser sketch brackets the larger ones.
     rng = np.random.default_rng(5)
     rows = []
     for g, n in [("a", 1), ("b", 2), ("c", 7), ("d", 3000), ("e", 6000)]:
@@ -76,16 +77,32 @@ def test_exact_quantiles_match_numpy(spark, kw):
         rows += [(g, float(v)) for v in x]
     rows += [("c", float("nan")), ("c", None), ("f", None)]
     df = spark.createDataFrame(rows, "g string, x double")
-    probs = {"q01": 0.01, "q10": 0.1, "q50": 0.5, "q90": 0.9, "q100": 1.0}
-    got = quantiles(df, ["g"], "x", probs, **kw).toPandas().set_index("g").sort_index()
+    probs = {"q00": 0.0, "q01": 0.01, "q10": 0.1, "q50": 0.5, "q90": 0.9, "q100": 1.0}
+    columns = {name: ("x", q) for name, q in probs.items()}
+    got = quantiles(df, ["g"], columns, accuracy).toPandas().set_index("g").sort_index()
     pdf = pd.DataFrame(rows, columns=["g", "x"]).dropna()
     exp = pdf.groupby("g")["x"].quantile(list(probs.values())).unstack()
-    assert np.allclose(got[list(probs)].values, exp.values, rtol=1e-12, atol=1e-12)
-    assert list(got.index) == ["a", "b", "c", "d", "e"]
+    assert list(got.index) == ["a", "b", "c", "d", "e", "f"] and got.loc["f"].isna().all()
+    assert np.allclose(got[list(probs)].values[:5], exp.values, rtol=1e-12, atol=1e-12)
+    whole = quantiles(df, [], columns, accuracy).first()
+    assert list(whole) == pytest.approx(list(pdf["x"].quantile(list(probs.values()))), rel=1e-12)
+
+
+def test_quantiles_of_many_tied_values(spark):
+    # 400,000 rows: one column with nine values in ten equal, one with 50 distinct values.
+    df = spark.range(400_000).select(
+        F.when(F.col("id") % 10 == 0, F.col("id") / 7.0).otherwise(5.0).alias("x"), (F.col("id") % 50).alias("y")
+    )
+    got = quantiles(df, [], {f"{c}{q}": (c, q / 100) for c in "xy" for q in (1, 10, 50, 95)}).first()
+    ids = np.arange(400_000)
+    values = {"x": np.where(ids % 10 == 0, ids / 7.0, 5.0), "y": ids % 50}
+    assert list(got) == pytest.approx([np.quantile(values[c], q / 100) for c in "xy" for q in (1, 10, 50, 95)], rel=1e-12)
 
 
 def test_order_statistic_positions(spark):
     df = spark.createDataFrame([(1, float(v)) for v in [3, 1, 2, 2, 5]], "g int, x double")
-    targets = {"first": (0.0, lambda n: n - n), "last": (1.0, lambda n: n - 1), "beyond": (1.0, lambda n: n)}
-    r = order_statistics(df, ["g"], "x", targets, exact_below=0).collect()[0]
-    assert (r["first"], r["last"], r["beyond"], r["n"]) == (1.0, 5.0, None, 5)
+    targets = {"first": ("x", 0.0, "0"), "last": ("x", 1.0, "{n} - 1"), "beyond": ("x", 1.0, "{n}")}
+    r = order_statistics(df, ["g"], targets).collect()[0]
+    assert (r["first"], r["first_next"], r["last"], r["last_next"], r["beyond"], r["last_n"]) == (1.0, 2.0, 5.0, None, None, 5)
+    empty = order_statistics(df.limit(0), [], targets).collect()[0]
+    assert (empty["first"], empty["first_n"]) == (None, 0)
