@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark import schema as S
@@ -61,6 +61,22 @@ def panel_as_of(spark: SparkSession, source_dir: str, as_of: dt.datetime = AS_OF
     return clean
 
 
+def panel_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every delivered version of each panel record, valid from ``loaded_at`` until ``valid_to``; stored.
+
+    ``valid_to`` is when the record's next version was delivered, NULL for the
+    latest, so any past state of the panel is one filter away.
+    """
+    versions, quarantine = ingest.clean_panel(
+        tables.read_panel(spark, source_dir), tables.read_instruments(spark, source_dir), all_versions=True
+    )
+    following = F.lead(S.LOADED_AT).over(Window.partitionBy(*S.KEY).orderBy(S.LOADED_AT))
+    root = store.job_root(spark, source_dir, "panel_history")
+    store.save_result(quarantine, "quarantine", root)
+    store.save_result(versions.withColumn("valid_to", following), "history", root)
+    return store.load_result(spark, "history", root)
+
+
 def instrument_master_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Security master with trimmed codes and names, industry names and sectors; stored."""
     master = ingest.instrument_master(tables.read_instruments(spark, source_dir), tables.read_industries(spark, source_dir))

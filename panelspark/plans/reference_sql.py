@@ -193,6 +193,16 @@ _PANEL_COLS = ", ".join(S.PANEL_COLUMNS)
 PANEL_INGEST_SQL = _with(CLEAN_PANEL_CTE) + f"SELECT {_PANEL_COLS} FROM clean_panel"
 PANEL_UPSERT_SQL = PANEL_INGEST_SQL
 PANEL_AS_OF_SQL = _with(_clean_panel("loaded_at <= TIMESTAMPTZ '2015-06-30 23:59:59+00'")) + f"SELECT {_PANEL_COLS} FROM clean_panel"
+PANEL_HISTORY_SQL = f"""WITH versions AS (
+    SELECT DISTINCT ON (datetime, _code, loaded_at) * FROM (SELECT *, {_norm('instrument')} AS _code FROM factor_panel)
+    WHERE datetime IS NOT NULL AND _code <> '' AND _code IN (SELECT {_norm('instrument')} FROM instruments)
+)
+SELECT datetime, _code AS instrument, nullif(regexp_replace(industry_name, {_SPACE}, '', 'g'), '') AS industry_name,
+       {_DOUBLES}, loaded_at, lead(loaded_at) OVER (PARTITION BY datetime, _code ORDER BY loaded_at) AS valid_to
+FROM versions"""
+FORECAST_ENSEMBLE_SQL = _PAIRS + """SELECT horizon, datetime, instrument, count(*) AS n_runs, avg(d) AS y_pred, max(d) - min(d) AS spread
+FROM (SELECT *, p - avg(p) OVER (PARTITION BY run_id, datetime) AS d FROM pairs WHERE p IS NOT NULL)
+GROUP BY horizon, datetime, instrument"""
 FORECAST_INGEST_SQL = _PAIRS + "SELECT forecast_id, run_id, datetime, instrument, y_pred, created_at FROM clean_forecasts"
 
 INSTRUMENT_MASTER_LOAD_SQL = f"""SELECT {_norm('i.instrument')} AS instrument,

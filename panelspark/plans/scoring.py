@@ -157,3 +157,18 @@ def forecast_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce("null_forecasts", F.lit(0)).cast("long").alias("null_forecasts"),
         (F.coalesce("forecast_rows", F.lit(0)) / F.col("panel_rows")).alias("coverage"),
     )
+
+
+def forecast_ensemble(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consensus forecast per horizon, date and stock over all runs, with the runs' disagreement.
+
+    Scores ignore what a run adds to all its forecasts of a date, so each run's
+    mean of the date is taken off first.  Runs without a forecast of the stock
+    don't count.
+    """
+    made = store.written(pairs(spark, source_dir).where(F.col("p").isNotNull()).select("run_id", "horizon", *S.KEY, "p"))
+    means = made.groupBy("run_id", S.DATE).agg(F.avg("p").alias("_mean"))
+    centred = made.join(means, ["run_id", S.DATE]).withColumn("_d", F.col("p") - F.col("_mean"))
+    return centred.groupBy("horizon", *S.KEY).agg(
+        F.count(F.lit(1)).alias("n_runs"), F.avg("_d").alias("y_pred"), (F.max("_d") - F.min("_d")).alias("spread")
+    )

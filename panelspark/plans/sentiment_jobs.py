@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import ingest, sentiment
 from panelspark.sources import tables
+from panelspark.sources.store import written
 
 
 def _split_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,3 +33,8 @@ def sentiment_by_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("n"),
         F.avg(F.when(F.col("label") == F.col("predicted"), 1.0).otherwise(0.0)).alias("accuracy"),
     )
+
+
+def sentiment_lexicon(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log odds of every word of the clean phrases for each sentiment label."""
+    return sentiment.lexicon(written(ingest.clean_phrases(ingest.parse_phrases(tables.read_phrases(spark, source_dir)))))

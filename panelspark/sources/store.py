@@ -56,26 +56,6 @@ def written(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the configured checkpoint folder; name one under the shared root only if none is set."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
-
-    The frame is persisted first, so writing the checkpoint does not compute it
-    a second time.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint()
-    cached.unpersist()
-    return out
-
-
 def materialised(df: DataFrame) -> DataFrame:
     """Persist a small result and compute it now, so its inputs can be released."""
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -182,7 +162,7 @@ def upsert_latest(
     pending = f"{path.rstrip('/')}_staging"
     for staging in _unapplied(spark, pending):
         _replace_partitions(spark, staging, path, keys, partition_col, schema)
-        _touch(spark, f"{staging}/{_APPLIED}")
+        mark(spark, f"{staging}/{_APPLIED}")
     rows = batch.select(*schema.fieldNames())
     if not path_exists(spark, path):
         # A first batch goes straight to the table: replaying it after a stop merges
@@ -196,7 +176,7 @@ def upsert_latest(
     staging = f"{pending}/{token}-{uuid.uuid4().hex[:12]}"
     merged.repartitionByRange(partition_col, *keys).write.partitionBy(partition_col).parquet(staging)
     _replace_partitions(spark, staging, path, keys, partition_col, schema)
-    _touch(spark, f"{staging}/{_APPLIED}")
+    mark(spark, f"{staging}/{_APPLIED}")
     _delete_own(spark, staging)
 
 
@@ -212,7 +192,8 @@ def _unapplied(spark: SparkSession, pending: str) -> list[str]:
     return sorted(f for f in found if path_exists(spark, f"{f}/_SUCCESS") and not path_exists(spark, f"{f}/{_APPLIED}"))
 
 
-def _touch(spark: SparkSession, path: str) -> None:
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file that says a step is complete."""
     fs, jpath = _fs(spark, path)
     fs.create(jpath, True).close()
 

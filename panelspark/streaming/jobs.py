@@ -10,6 +10,7 @@ nor doubles a key.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,9 +117,16 @@ def forecast_stream_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def start_phrase_labelling(spark: SparkSession, source_dir: str, root: str):
-    """Train on the clean phrases, then label streamed lines; returns the two streaming queries."""
-    clean = ingest.clean_phrases(ingest.parse_phrases(tables.read_phrases(spark, source_dir)))
-    model = sentiment.train_classifier(clean)
+    """Train on the clean phrases, then label streamed lines; returns the two streaming queries.
+
+    The model is stored under ``root``, and a restart goes on with it.
+    """
+    saved, ready = f"{root}/model", f"{root}/model_ready"
+    if not store.path_exists(spark, ready):
+        clean = ingest.clean_phrases(ingest.parse_phrases(tables.read_phrases(spark, source_dir)))
+        sentiment.train_classifier(clean).write().overwrite().save(saved)
+        store.mark(spark, ready)
+    model = PipelineModel.load(saved)
     parsed = ingest.parse_phrases(_stream(spark, source_dir, "phrases", S.PHRASE_SCHEMA))
     valid = sentiment.predict(model, parsed.where(F.col("reason").isNull()).select("phrase_id", "sentence"))
     labelled = (

@@ -21,7 +21,7 @@ def _rows(spark, path):
     return sorted(tuple(r) for r in store.read_at(spark, path, SCHEMA).collect())
 
 
-@pytest.mark.parametrize("stop_at", ["_replace_partitions", "_touch", "_delete_own"])
+@pytest.mark.parametrize("stop_at", ["_replace_partitions", "mark", "_delete_own"])
 def test_next_batch_completes_a_stopped_one(spark, scratch_dir, monkeypatch, stop_at):
     path = f"{scratch_dir}/table"
     _upsert(spark, path, [(1, 1, 1), (2, 1, 1)])
