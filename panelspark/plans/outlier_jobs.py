@@ -39,11 +39,7 @@ def all_method_bounds(panel: DataFrame) -> DataFrame:
 
 def bounds_all_methods(spark: SparkSession, source_dir: str) -> DataFrame:
     """All three outlier-bound methods for every factor, with the treatment defaults."""
-    panel = clean_panel(spark, source_dir).persist()
-    bounds = all_method_bounds(panel)
-    bounds.count()
-    panel.unpersist()
-    return bounds
+    return outliers.fit_all_bounds(clean_panel(spark, source_dir, S.FACTORS), S.FACTORS)
 
 
 def _key_and(panel: DataFrame, cols) -> DataFrame:
