@@ -12,9 +12,11 @@ of the greater ones) is at least 0.8.
    Points are made in order of time and only as far as components still need
    them, so a long text costs little more than one pass over its shingles.
 2. **Bands.**  Texts that agree in all components of a band meet in a bucket.
-   A bucket's texts are compared with its centres only, the texts that meet most
-   others over all their bands (one from each of four parts of the bucket), so the
-   number of pairs grows with the number of texts, however many share a bucket.
+   A bucket's texts are first compared with its centres, the texts that meet most
+   others over all their bands (one from each of four parts of the bucket), which
+   ties most of them into classes.  Where a bucket still holds several classes, its
+   texts meet again by their rarest shingles, of which near duplicates share one.
+   So no link is missed, and the number of pairs doesn't grow with a bucket's square.
 3. **Verification.**  Pairs are checked on the exact multisets.
 4. **Classes.**  Connected components of the verified pairs, found by
    distributed star contraction.
@@ -39,7 +41,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 40
 ROWS = 8
-CENTRES = 4  # of a bucket; each text meets up to 4 * BANDS different ones
+CENTRES = 4  # of a bucket; each text first meets up to 4 * BANDS different ones
+SLOTS = 1 << 18  # of the table that tells rare shingles from frequent ones
 
 
 def shingle_counts(data: np.ndarray, bounds: np.ndarray, k: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -223,7 +226,80 @@ def _text_classes(texts: DataFrame, bands: int, rows: int, similarity: float) ->
     rest = pairs.select(F.col("_node").alias("_a"), F.col("_centre").alias("_b"))
     rest = _apart(rest.join(first, ["_a", "_b"], "left_anti"), roots, "_a", "_b")
     found = _matched_pairs(rest, texts, similarity)
-    return components(found.union(roots.toDF("_a", "_b")))
+    roots = written(components(found.union(roots.toDF("_a", "_b"))))
+    loose = _loose_pairs(members, texts, roots, similarity)
+    met = pairs.select(F.least("_node", "_centre").alias("_a"), F.greatest("_node", "_centre").alias("_b"))
+    found = written(_matched_pairs(loose.join(met, ["_a", "_b"], "left_anti"), texts, similarity))
+    return roots if found.isEmpty() else components(found.union(roots.toDF("_a", "_b")))
+
+
+def _loose_pairs(members: DataFrame, texts: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (_a < _b) that hold every two near duplicates which share a bucket but no class so far.
+
+    Only texts of buckets with several classes take part.  Two near duplicates
+    share one of their rarest shingles, so texts meet by those and not by a passage
+    that many repeat.
+    """
+    placed = members.join(roots, "_node", "left").select("_key", "_node", F.coalesce("_root", "_node").alias("_root"))
+    mixed = placed.groupBy("_key").agg(F.min("_root").alias("_least"), F.max("_root").alias("_greatest")).where("_least < _greatest")
+    placed = placed.join(mixed, "_key", "left_semi").select("_node", "_root").distinct()
+    texts = written(texts.join(placed, "_node").select("_node", "_text", "_root"))
+    slots = texts.select("_text").mapInArrow(_slot_batches, "_slot int, _n bigint").groupBy("_slot").agg(F.sum("_n").alias("_n")).toArrow()
+    often = np.zeros(SLOTS, np.int64)
+    often[slots["_slot"].to_numpy()] = slots["_n"].to_numpy()
+    rare = texts.mapInArrow(lambda batches: _rare_batches(batches, often, similarity), "_node binary, _root binary, _key bigint, _rest int, _size int")
+    rare = written(rare)
+    # Texts outside a shingle's largest class meet all its texts; one class alone gives no pair, however large.
+    held = rare.groupBy("_key", "_root").agg(F.count("*").alias("_n"))
+    largest = held.groupBy("_key").agg(F.max(F.struct("_n", "_root")).alias("_top"), F.count("*").alias("_classes"))
+    rare = written(rare.join(largest.where("_classes > 1").select("_key", F.col("_top._root").alias("_main")), "_key"))
+    others = rare.where("_root <> _main").select("_key", *[F.col(c).alias("_other" + c) for c in ("_node", "_root", "_rest", "_size")])
+    # At most the shingles from here on are shared, which must be enough for the two sizes.
+    enough = F.least("_rest", "_other_rest") >= (F.col("_size") + F.col("_other_size")) * (similarity / (1 + similarity)) - 1e-6
+    met = rare.join(others, "_key").where((F.col("_root") != F.col("_other_root")) & enough)
+    return met.select(F.least("_node", "_other_node").alias("_a"), F.greatest("_node", "_other_node").alias("_b")).distinct()
+
+
+def _slot_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the shingles of each slot occur."""
+    often = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        for _, _, data, bounds in text_slices(batch.column(0)):
+            _, shingles, _ = shingle_counts(data, bounds)
+            often += np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+    slots = np.flatnonzero(often)
+    yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(often[slots])], ["_slot", "_n"])
+
+
+def rare_shingles(owner: np.ndarray, shingles: np.ndarray, counts: np.ndarray, often: np.ndarray, similarity: float) -> tuple[np.ndarray, ...]:
+    """The rarest shingles of each text, just enough for near duplicates to share one.
+
+    Returned are each one's text, its key, how many of the text's shingles are left from it on, and how many the text has.
+
+    A shingle that occurs n times counts as n different ones.  Of a text's ``n``,
+    a near duplicate shares at least ``similarity * n``; so it has one of any
+    ``n - similarity * n + 1``, and if both texts order theirs alike, their
+    first ones meet.  ``often`` sets that order; it decides how many strangers meet, not what is found.
+    """
+    copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    owner, shingles = np.repeat(owner, counts), np.repeat(shingles, counts)
+    keys = mix(shingles + copy.astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
+    order = np.lexsort((keys, often[(shingles % np.uint64(SLOTS)).astype(np.int64)], owner))
+    owner, keys = owner[order], keys[order]
+    total = np.bincount(owner)
+    place = np.arange(len(owner)) - (np.cumsum(total) - total)[owner]
+    first = place <= total[owner] - np.ceil(similarity * total - 1e-9)[owner]
+    owner, place = owner[first], place[first]
+    return owner, keys[first].view(np.int64), total[owner] - place, total[owner]
+
+
+def _rare_batches(batches: Iterator[pa.RecordBatch], often: np.ndarray, similarity: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at, _, data, bounds in text_slices(batch.column(1)):
+            owner, keys, rest, size = rare_shingles(*shingle_counts(data, bounds), often, similarity)
+            rows = pa.array(owner + at)
+            numbers = [pa.array(keys), pa.array(rest.astype(np.int32)), pa.array(size.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(2).take(rows), *numbers], ["_node", "_root", "_key", "_rest", "_size"])
 
 
 def _apart(pairs: DataFrame, roots: DataFrame, a: str, b: str) -> DataFrame:

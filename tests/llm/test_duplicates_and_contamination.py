@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from panelspark.llm import decontaminate, near_dedup
 from panelspark.llm.text_arrays import LETTERS_DIGITS, Words, text_slices
@@ -57,6 +58,24 @@ def test_signature_agreement_estimates_weighted_overlap():
     assert np.mean(signature[0] == signature[1]) == pytest.approx(exact, abs=0.035)
 
 
+def test_texts_without_a_common_centre_meet(spark):
+    texts = sorted(set(_texts(11, 160)))
+    shingles = [_shingles(t) for t in texts]
+    near = set()
+    for i in range(len(texts)):
+        for j in range(i + 1, len(texts)):
+            if sum((shingles[i] & shingles[j]).values()) >= 0.8 * sum((shingles[i] | shingles[j]).values()):
+                near.add((i, j))
+    rows = spark.createDataFrame([(bytes([i]), t, 1) for i, t in enumerate(texts)], "_node binary, _text string, _key long")
+    roots = spark.createDataFrame([], "_node binary, _root binary")
+    pairs = near_dedup._loose_pairs(rows.select("_key", "_node"), rows.select("_node", "_text"), roots, 0.8)
+    found = {(r["_a"][0], r["_b"][0]) for r in pairs.collect()}
+    assert near and near <= found
+    assert len(found) < 3 * len(near)
+    one_class = rows.select("_node", F.lit(b"0").alias("_root"))
+    assert near_dedup._loose_pairs(rows.select("_key", "_node"), rows.select("_node", "_text"), one_class, 0.8).isEmpty()
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "_a long, _b long")
     roots = {r["_node"]: r["_root"] for r in near_dedup.components(edges).collect()}
