@@ -11,7 +11,7 @@ plain column expressions with the coefficients inlined as literals.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,6 +31,10 @@ class Prep:
     mean: dict = field(default_factory=dict)  # window -> factor -> mean
     std: dict = field(default_factory=dict)  # window -> factor -> sample deviation
 
+    def only(self, w) -> Prep:
+        """The part for one window, whose expressions are short."""
+        return Prep(self.factors, self.window, *({w: part[w]} for part in (self.bounds, self.mean, self.std)))
+
     def _by_window(self, make) -> Column:
         expr = None
         for w in self.bounds:
@@ -92,8 +96,8 @@ class Gram:
         return zbar, ybar, g, c
 
 
-def gram(df: DataFrame, window: str, zcols: Sequence[str], target: str) -> dict:
-    """Per window: the sums that determine every least-squares fit."""
+def gram_sums(df: DataFrame, by: Sequence[str], zcols: Sequence[str], target: str) -> DataFrame:
+    """Per group, in one row: the sums that determine every least-squares fit of ``target`` on ``zcols``."""
     k = len(zcols)
     z = [F.col(c) for c in zcols]
     y = F.col(target)
@@ -101,20 +105,22 @@ def gram(df: DataFrame, window: str, zcols: Sequence[str], target: str) -> dict:
     aggs += [F.sum(z[i]).alias(f"s{i}") for i in range(k)]
     aggs += [F.sum(z[i] * y).alias(f"y{i}") for i in range(k)]
     aggs += [F.sum(z[i] * z[j]).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
-    out = {}
-    for r in df.groupBy(window).agg(*aggs).collect():
-        zz = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                zz[i, j] = zz[j, i] = r[f"p{i}_{j}"]
-        out[r[window]] = Gram(
-            float(r["n"]),
-            np.array([r[f"s{i}"] for i in range(k)], dtype=float),
-            float(r["ys"]),
-            zz,
-            np.array([r[f"y{i}"] for i in range(k)], dtype=float),
-        )
-    return out
+    return df.groupBy(*by).agg(*aggs)
+
+
+def as_gram(sums: Mapping[str, float], k: int) -> Gram:
+    """One row of ``gram_sums`` over ``k`` columns as matrices."""
+    zz = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            zz[i, j] = zz[j, i] = sums[f"p{i}_{j}"]
+    zsum, zy = (np.array([sums[f"{name}{i}"] for i in range(k)], dtype=float) for name in "sy")
+    return Gram(float(sums["n"]), zsum, float(sums["ys"]), zz, zy)
+
+
+def gram(df: DataFrame, window: str, zcols: Sequence[str], target: str) -> dict:
+    """The sums of ``gram_sums`` for each of a few windows, on the driver."""
+    return {r[window]: as_gram(r, len(zcols)) for r in gram_sums(df, [window], zcols, target).collect()}
 
 
 def solve_ridge(g: Gram, alpha: float = 0.0) -> tuple[float, np.ndarray]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from panelspark.operators.quantiles import order_statistics
 
 PERIODS_PER_YEAR = 12
+TRADING_COST = 0.001  # of the weight traded
 
 
 def decile_thresholds(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -142,3 +143,38 @@ def decile_turnover(pairs: DataFrame, run: str, date: str, key: str, p: str = "p
     )
     later = dates.where(F.col("_idx") > 1).select(run, date)
     return later.join(wide, [run, date], "left")
+
+
+def long_short_weights(forecasts: DataFrame, date: str, key: str, p: str) -> DataFrame:
+    """Holdings of the long-short portfolio: ``date, key, weight``, without stocks that aren't held.
+
+    The stocks of the top decile share a weight of 1, those of the bottom decile one of -1.
+    """
+    dec = assign_deciles(forecasts, [date], p).where(F.col("decile").isin(1, 10)).select(date, key, "decile")
+    sizes = dec.groupBy(date, "decile").agg(F.count("*").alias("_k"))
+    side = F.when(F.col("decile") == 10, 1.0).otherwise(-1.0)
+    return dec.join(sizes, [date, "decile"]).select(date, key, (side / F.col("_k")).alias("weight"))
+
+
+def net_returns(dates: DataFrame, holdings: DataFrame, returns: DataFrame, date: str, key: str, r: str) -> DataFrame:
+    """Per date of ``dates``: ``gross``, ``turnover``, ``net`` and ``wealth`` of a long-short portfolio.
+
+    ``gross`` is the mean known return of the stocks held long minus that of those held
+    short, NULL if either has none.  ``turnover`` sums how far every stock's weight moved
+    since the date before; before the first date nothing is held.  ``wealth`` compounds
+    the known ``net`` returns so far.
+    """
+    held = holdings.join(returns, [date, key], "left")
+    long_side, short_side = F.when(F.col("weight") > 0, F.col(r)), F.when(F.col("weight") < 0, F.col(r))
+    gross = held.groupBy(date).agg((F.avg(long_side) - F.avg(short_side)).alias("gross"))
+    # Every holding counts for its own date and, negated, for the next: the sums are the trades, sold-out stocks included.
+    # The windows run over one row for each date.
+    in_order = Window.orderBy(date)
+    calendar = dates.select(date, F.lead(date).over(in_order).alias("_next"))
+    weights = holdings.join(calendar, date)
+    moves = weights.select(date, key, "weight").union(weights.where("_next is not null").select("_next", key, -F.col("weight")))
+    traded = moves.groupBy(date, key).agg(F.sum("weight").alias("_w")).groupBy(date).agg(F.sum(F.abs("_w")).alias("turnover"))
+    net = dates.join(gross, date, "left").join(traded, date, "left").select(date, "gross", F.coalesce("turnover", F.lit(0.0)).alias("turnover"))
+    net = net.withColumn("net", F.col("gross") - TRADING_COST * F.col("turnover"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return net.withColumn("wealth", _product(F.collect_list(1 + F.col("net")).over(so_far)))

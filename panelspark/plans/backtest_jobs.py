@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark import schema as S
 from panelspark.operators import portfolio
-from panelspark.plans.common import pairs
+from panelspark.plans.common import clean_panel, pairs
+from panelspark.plans.model_jobs import rolling_retrain
 from panelspark.sources import store
 
 
@@ -46,3 +48,21 @@ def decile_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     out = store.materialised(portfolio.decile_turnover(p, "run_id", S.DATE, S.INSTRUMENT))
     p.unpersist()
     return out
+
+
+def walk_forward_strategy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trade the long-short deciles of refitted forecasts and report monthly returns net of trading costs.
+
+    Stores the forecasts, the holdings with their weights, and the indicators of the net
+    returns as the tables ``forecasts``, ``holdings`` and ``indicators``.
+    """
+    root = store.job_root(spark, source_dir, "walk_forward_strategy")
+    store.save_result(rolling_retrain(spark, source_dir), "forecasts", root)
+    forecasts = store.load_result(spark, "forecasts", root)
+    store.save_result(portfolio.long_short_weights(forecasts, S.DATE, S.INSTRUMENT, "y_pred"), "holdings", root)
+    holdings = store.load_result(spark, "holdings", root)
+    returns = clean_panel(spark, source_dir, [S.DEFAULT_TARGET]).select(*S.KEY, S.DEFAULT_TARGET)
+    series = store.written(portfolio.net_returns(forecasts.select(S.DATE).distinct(), holdings, returns, S.DATE, S.INSTRUMENT, S.DEFAULT_TARGET))
+    named = series.withColumn("portfolio", F.lit("net of costs"))
+    store.save_result(portfolio.indicators(named, ["portfolio"], S.DATE, "net"), "indicators", root)
+    return series

@@ -1,4 +1,4 @@
-"""Factor research jobs: how well each factor lines up with the next month's return."""
+"""Factor research jobs: how each factor lines up with the next month's return, and factors from price history."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark import schema as S
+from panelspark.operators.premia import mean_premia, premia_by_date
+from panelspark.operators.price_history import price_history
 from panelspark.operators.quantiles import number
 from panelspark.plans.common import clean_panel
+from panelspark.sources import store
 
 
 def information_coefficients(panel: DataFrame, factors, target: str = S.DEFAULT_TARGET) -> DataFrame:
@@ -31,3 +34,19 @@ def information_coefficients(panel: DataFrame, factors, target: str = S.DEFAULT_
 def factor_ic_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per clean-panel date and factor: the information coefficient with the next one-month return."""
     return information_coefficients(clean_panel(spark, source_dir), S.FACTORS).select(S.DATE, "factor", "n", "ic")
+
+
+def factor_premia(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each factor earns when all act together, averaged over monthly regressions, to tell which factors pay.
+
+    The slopes of each date are stored as the table ``slopes``.
+    """
+    panel = clean_panel(spark, source_dir, [S.DEFAULT_TARGET, *S.FACTORS])
+    root = store.job_root(spark, source_dir, "factor_premia")
+    store.save_result(premia_by_date(panel, S.DATE, S.FACTORS, S.DEFAULT_TARGET), "slopes", root)
+    return mean_premia(store.load_result(spark, "slopes", root), S.FACTORS)
+
+
+def price_history_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Momentum, volatility and market beta of every clean panel row, as further factors for return models."""
+    return price_history(clean_panel(spark, source_dir, ["price_change_pct"]), S.DATE, S.INSTRUMENT, "price_change_pct")

@@ -577,6 +577,53 @@ GROUP BY datetime, factor"""
 )
 
 
+PRICE_HISTORY_FACTORS_SQL = (
+    _with(CLEAN_PANEL_CTE)
+    + """, dates AS (
+    SELECT datetime, row_number() OVER (ORDER BY datetime) AS t, m
+    FROM (SELECT datetime, avg(price_change_pct / 100) AS m FROM clean_panel GROUP BY datetime)
+),
+r AS (SELECT datetime, instrument, price_change_pct / 100 AS r, t, m FROM clean_panel JOIN dates USING (datetime)),
+pairs AS (
+    SELECT a.datetime, a.instrument, a.t - b.t AS ago, b.r, b.m
+    FROM r a LEFT JOIN r b ON b.instrument = a.instrument AND b.t BETWEEN a.t - 35 AND a.t AND b.r IS NOT NULL
+)
+SELECT datetime, instrument,
+       CASE WHEN count(*) FILTER (ago BETWEEN 1 AND 11) >= 9 THEN product(1 + r) FILTER (ago BETWEEN 1 AND 11) - 1 END AS momentum,
+       CASE WHEN count(*) FILTER (ago <= 11) >= 9 THEN stddev_samp(r) FILTER (ago <= 11) END AS volatility,
+       CASE WHEN count(ago) >= 27 AND min(m) < max(m) THEN regr_slope(r, m) END AS beta
+FROM pairs GROUP BY datetime, instrument"""
+)
+
+
+def _scorecard_sql() -> str:
+    """Bins by rank for the numeric features, by value for the others."""
+    numbers = ["age", "employment_years", "annual_income", "amount", "term_months", "open_accounts", "credit_used", "late_payments", "inquiries"]
+    texts = ["employment", "education", "housing", "purpose"]
+    cells = [
+        f"""SELECT '{f}' AS feature, defaulted, CASE WHEN v IS NULL THEN ''
+            ELSE CAST(10 * (rank() OVER (PARTITION BY v IS NULL ORDER BY v) - 1) // count(v) OVER () + 1 AS VARCHAR) END AS bin
+        FROM (SELECT defaulted, {_finite(f'CAST({f} AS DOUBLE)')} AS v FROM known)"""
+        for f in numbers
+    ] + [f"SELECT '{f}' AS feature, defaulted, coalesce(lower(trim({f})), '') AS bin FROM known" for f in texts]
+    return (
+        "WITH known AS (SELECT * FROM loan_applications WHERE applied_on < DATE '2020-01-01' AND defaulted IS NOT NULL),\ncells AS ("
+        + "\nUNION ALL ".join(cells)
+        + """),
+counts AS (SELECT feature, bin, count(*) AS n, count(*) FILTER (defaulted) AS defaults FROM cells GROUP BY feature, bin),
+shares AS (
+    SELECT *, (n - defaults) / (SELECT count(*) FROM known WHERE NOT defaulted) AS g,
+           defaults / (SELECT count(*) FROM known WHERE defaulted) AS b
+    FROM counts
+),
+woes AS (SELECT *, CASE WHEN g > 0 AND b > 0 THEN ln(g / b) END AS woe FROM shares)
+SELECT feature, bin, n, defaults, woe, sum((g - b) * woe) OVER (PARTITION BY feature) AS iv FROM woes"""
+    )
+
+
+CREDIT_SCORECARD_BINS_SQL = _scorecard_sql()
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {

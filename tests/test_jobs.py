@@ -6,6 +6,7 @@ from frames import diff, duck, rows_of_duck, rows_of_spark
 from panelspark.plans import (
     backtest_jobs,
     calendar_jobs,
+    credit_jobs,
     factor_jobs,
     ingest_jobs,
     model_jobs,
@@ -18,7 +19,7 @@ from panelspark.plans import (
 )
 from panelspark.plans.reference_sql import reference_sql
 
-MODULES = [backtest_jobs, calendar_jobs, factor_jobs, ingest_jobs, model_jobs, neutralize_jobs, outlier_jobs, quality_jobs, scoring, sentiment_jobs, split_jobs]
+MODULES = [backtest_jobs, calendar_jobs, credit_jobs, factor_jobs, ingest_jobs, model_jobs, neutralize_jobs, outlier_jobs, quality_jobs, scoring, sentiment_jobs, split_jobs]
 
 
 def job(name):
