@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.text_arrays import Words, mix, text_slices
@@ -42,6 +42,7 @@ SIMILARITY = 0.8
 BANDS = 40
 ROWS = 8
 CENTRES = 4  # of a bucket; each text first meets up to 4 * BANDS different ones
+MOST_COMMON = 1000  # texts that may count as frequent
 SLOTS = 1 << 18  # of the table that tells rare shingles from frequent ones
 
 
@@ -310,6 +311,20 @@ def _apart(pairs: DataFrame, roots: DataFrame, a: str, b: str) -> DataFrame:
     return joined.where(~F.coalesce(F.col("_root_a") == F.col("_root_b"), F.lit(False))).select(*pairs.columns)
 
 
+def _digest(docs: DataFrame, text_column: str) -> Column:
+    return F.unhex(F.md5(F.coalesce(docs[text_column], F.lit(""))))
+
+
+def _text_roots(docs: DataFrame, nodes: DataFrame, text_column: str, bands: int, rows: int, similarity: float) -> DataFrame:
+    """Per different text ``_node``: its number of rows, the least id among them, and ``_root``, which its class shares."""
+    texts = docs.select(_digest(docs, text_column).alias("_node"), F.coalesce(F.col(text_column), F.lit("")).alias("_text"))
+    firsts = nodes.groupBy("_node").agg(F.min("_id").alias("_first"), F.count("*").alias("_copies"))
+    roots = _text_classes(texts, bands, rows, similarity)
+    if roots is None:
+        return written(firsts.withColumn("_root", F.col("_node")))
+    return written(firsts.join(roots, "_node", "left").withColumn("_root", F.coalesce("_root", "_node")))
+
+
 def duplicate_classes(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", bands: int = BANDS, rows: int = ROWS, similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -319,29 +334,31 @@ def duplicate_classes(
     other (null if no row of the class has an id).  Repeated ids are kept, one
     result row for each input row; other columns are not read.
     """
-    own = F.unhex(F.md5(F.coalesce(F.col(text_column), F.lit(""))))
-    nodes = docs.select(F.col(id_column).alias("_id"), own.alias("_node"))
-    texts = docs.select(own.alias("_node"), F.coalesce(F.col(text_column), F.lit("")).alias("_text"))
-    firsts = nodes.groupBy("_node").agg(F.min("_id").alias("_first"))
-    roots = _text_classes(texts, bands, rows, similarity)
-    if roots is not None:
-        rooted = firsts.join(roots, "_node", "left").select("_node", "_first", F.coalesce("_root", "_node").alias("_root"))
-        rooted = written(rooted)
-        classes = rooted.groupBy("_root").agg(F.min("_first").alias("_class"))
-        firsts = rooted.join(classes, "_root").select("_node", F.col("_class").alias("_first"))
-    joined = nodes.join(firsts, "_node")
-    return joined.select(F.col("_id").alias(id_column), F.col("_first").alias("class_id"))
+    nodes = written(docs.select(F.col(id_column).alias("_id"), _digest(docs, text_column).alias("_node")))
+    rooted = _text_roots(docs, nodes, text_column, bands, rows, similarity)
+    classes = rooted.groupBy("_root").agg(F.min("_first").alias("class_id"))
+    found = written(rooted.join(classes, "_root").select("_node", "_copies", "class_id"))
+    # Texts with a thousandth of all rows or more are a thousand at most, so they can be broadcast; their copies stay where they are.
+    total = found.agg(F.sum("_copies")).first()[0] or 0
+    often = F.broadcast(found.where(F.col("_copies") * MOST_COMMON >= total).select("_node", "class_id"))
+    rare = nodes.join(often, "_node", "left_anti").join(found.select("_node", "class_id"), "_node")
+    return nodes.join(often, "_node").unionByName(rare).select(F.col("_id").alias(id_column), "class_id")
 
 
 def keep_one_per_class(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents without near duplicates: of each class the row with the least id stays, with all its columns.
+    """The documents without near duplicates: one row of each class stays, with all its columns.
 
-    Rows without id are all kept; of rows that share an id, one stays.
+    It is the row with the least id.  Ids may repeat: different texts under one id are no
+    duplicates, and of a class in which several texts have the least id, the one with the
+    least MD5 stays.  Null and empty texts are one text.  A class without any id keeps a row, too.
     """
-    classes = duplicate_classes(docs, id_column, text_column)
-    dropped = classes.where(F.col(id_column) != F.col("class_id")).select(id_column).distinct()
-    kept = docs.join(dropped, id_column, "left_anti")
-    return kept.where(F.col(id_column).isNotNull()).dropDuplicates([id_column]).unionByName(kept.where(F.col(id_column).isNull()))
+    nodes = written(docs.select(F.col(id_column).alias("_id"), _digest(docs, text_column).alias("_node")))
+    rooted = _text_roots(docs, nodes, text_column, BANDS, ROWS, SIMILARITY)
+    least = F.min(F.struct(F.col("_first").isNull().alias("unknown"), "_first", "_node")).alias("_kept")
+    kept = rooted.groupBy("_root").agg(least).select("_kept._first", "_kept._node")
+    # The id is part of the key, so the copies of a frequent text spread over all tasks.
+    same = (_digest(docs, text_column) == kept["_node"]) & docs[id_column].eqNullSafe(kept["_first"])
+    return docs.join(kept, same).dropDuplicates(["_node"]).select(*[docs[c] for c in docs.columns])
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -136,3 +136,12 @@ def test_words_keep_to_their_text():
     words = Words(data, bounds, LETTERS_DIGITS)
     assert words.text.tolist() == [0, 1, 1, 3]
     assert words.hash[0] == words.hash[3] != words.hash[1]
+
+
+def test_rows_that_share_an_id_keep_their_different_texts(spark):
+    one, two = (" ".join(f"{w}{i}" for i in range(30)) for w in "ab")
+    rows = [(1, one, 1), (5, one, 2), (5, two, 3), (5, two, 3), (None, two, 4), (None, "no id", 5), (None, None, 6), (7, "", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _first int")
+    kept = sorted((tuple(r) for r in near_dedup.keep_one_per_class(docs).collect()), key=str)
+    assert kept == sorted([(1, one, 1), (5, two, 3), (None, "no id", 5), (7, "", 7)], key=str)
+    assert near_dedup.keep_one_per_class(docs.limit(0)).count() == 0
