@@ -96,3 +96,20 @@ def split_frames(df: DataFrame, date: str, split: YearSplit) -> dict[str, DataFr
     out["valid"] = df.where(split.condition(d, "valid")) if split.valid_years > 0 else df.limit(0)
     out["test"] = df.where(split.condition(d, "test"))
     return out
+
+
+def split_years(runs: DataFrame, first_year: int | None) -> DataFrame:
+    """One row for each run, calendar year and set: the columns of ``runs`` with ``year`` and ``split``.
+
+    ``runs`` holds ``test_start_year`` and the three spans of ``YearSplit``.  Since sets
+    change with the calendar year only, joining on a date's year labels it for any number
+    of runs.  Training on all history begins in ``first_year``, the earliest year of the data.
+    """
+    valid = "test_start_year - greatest(coalesce(valid_year_span, 0), 0)"
+    start = f"if(coalesce(train_year_span, 0) = 0, {first_year or 'NULL'}, {valid} - least(train_year_span, {MAX_TRAIN_YEARS}))"
+    years = {"train": (start, valid), "valid": (valid, "test_start_year"), "test": ("test_start_year", "test_start_year + test_year_span")}
+    sets = [
+        F.struct(F.lit(name).alias("split"), F.expr(f"if({a} < {b}, sequence({a}, {b} - 1), array())").alias("_years"))
+        for name, (a, b) in years.items()
+    ]
+    return runs.select("*", F.inline(F.array(*sets))).select(*runs.columns, "split", F.explode("_years").alias("year"))

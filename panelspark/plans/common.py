@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark import schema as S
 from panelspark.operators import ingest
-from panelspark.operators.splits import YearSplit
 from panelspark.sources import tables
 
-MAX_RUNS = 10_000
-
 
 def clean_panel(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The clean panel built from the raw deliveries (lazy); with ``columns``, only its key, ``loaded_at`` and these."""
@@ -28,23 +26,6 @@ def pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.forecast_pairs(matched_forecasts(spark, source_dir))
 
 
-def run_registry(spark: SparkSession, source_dir: str) -> list[dict]:
-    """The model-run registry as a list of dicts, for building per-run expressions.
-
-    The registry is a configuration table with one row per training run; its
-    size is checked before it is collected.
-    """
-    runs = tables.read_runs(spark, source_dir)
-    rows = runs.limit(MAX_RUNS + 1).collect()
-    if len(rows) > MAX_RUNS:
-        raise ValueError(f"model_runs holds more than {MAX_RUNS} runs")
-    return [r.asDict() for r in rows]
-
-
-def run_split(run: dict) -> YearSplit:
-    return YearSplit(
-        test_start_year=run["test_start_year"],
-        train_year_span=run["train_year_span"],
-        valid_year_span=run["valid_year_span"],
-        test_year_span=run["test_year_span"],
-    )
+def first_year(dated: DataFrame) -> int | None:
+    """The earliest calendar year of a table with panel dates."""
+    return dated.agg(F.year(F.min(S.DATE))).first()[0]

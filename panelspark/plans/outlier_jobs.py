@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from panelspark import schema as S
 from panelspark.operators import ingest, outliers, scores
-from panelspark.operators.splits import YearSplit, label_split
-from panelspark.plans.common import clean_panel, run_registry, run_split
+from panelspark.operators.splits import YearSplit, label_split, split_years
+from panelspark.plans.common import clean_panel, first_year
 from panelspark.sources import store, tables
 
 UPSERT_CUT = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
@@ -34,7 +34,7 @@ def bounds_sigma(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def all_method_bounds(panel: DataFrame) -> DataFrame:
     """Percentile (0.10 / 0.90), MAD (n = 5) and Sigma (n = 3) bounds in one long table."""
-    return outliers.fit_all_bounds(panel, S.FACTORS).persist()
+    return store.written(outliers.fit_all_bounds(panel, S.FACTORS))
 
 
 def bounds_all_methods(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,36 +48,33 @@ def _key_and(panel: DataFrame, cols) -> DataFrame:
 
 def outliers_clip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Winsorise every factor at its 10th / 90th percentiles over the whole panel."""
-    panel = clean_panel(spark, source_dir).persist()
+    panel = store.written(clean_panel(spark, source_dir, S.FACTORS))
     bounds = outliers.fit_bounds(panel, S.FACTORS, "Percentile")
     out = outliers.clip(_key_and(panel, S.FACTORS), bounds, S.FACTORS)
-    panel.unpersist()
     return out
 
 
 def outliers_trim(spark: SparkSession, source_dir: str) -> DataFrame:
     """Factor values strictly inside their 10th / 90th percentile bounds, as a long table."""
-    panel = clean_panel(spark, source_dir).persist()
+    panel = store.written(clean_panel(spark, source_dir, S.FACTORS))
     bounds = outliers.fit_bounds(panel, S.FACTORS, "Percentile")
     out = outliers.trim(panel, bounds, S.KEY, S.FACTORS)
-    panel.unpersist()
     return out
 
 
 def outliers_fit_apply(spark: SparkSession, source_dir: str) -> DataFrame:
     """MAD bounds fitted on dates before 2018 clip the rows from 2018 on."""
-    panel = clean_panel(spark, source_dir).persist()
+    panel = store.written(clean_panel(spark, source_dir, S.FACTORS))
     train = panel.where(F.col(S.DATE) < F.lit(TRAIN_END))
     apply_rows = panel.where(F.col(S.DATE) >= F.lit(TRAIN_END))
     bounds = outliers.fit_bounds(train, S.FACTORS, "MAD")
     out = outliers.clip(_key_and(apply_rows, S.FACTORS), bounds, S.FACTORS)
-    panel.unpersist()
     return out
 
 
 def outliers_with_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each panel value beside its sigma bounds and its clipped value."""
-    panel = clean_panel(spark, source_dir).persist()
+    panel = store.written(clean_panel(spark, source_dir, S.FACTORS))
     bounds = outliers.fit_bounds(panel, S.FACTORS, "Sigma")
     lit_bounds = outliers.bounds_literals(bounds)
     items = []
@@ -92,7 +89,6 @@ def outliers_with_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
                 outliers.clip_value(F.col(c), lo, hi).alias("clipped"),
             )
         )
-    panel.unpersist()
     return panel.select(S.DATE, S.INSTRUMENT, F.inline(F.array(*items)))
 
 
@@ -119,9 +115,8 @@ def load_result(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trim_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per factor and method: values kept by the trim and dropped below or above."""
-    panel = clean_panel(spark, source_dir).persist()
+    panel = store.written(clean_panel(spark, source_dir, S.FACTORS))
     out = outliers.trim_counts(panel, all_method_bounds(panel), S.FACTORS)
-    panel.unpersist()
     return out
 
 
@@ -160,28 +155,19 @@ def factor_prep_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def walk_forward_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run: bounds of its target on its train rows, stored and read back, clip test truths, score."""
-    panel = clean_panel(spark, source_dir).persist()
-    runs = run_registry(spark, source_dir)
-    # Runs sharing a training range and horizon share their bounds.
-    specs: dict[tuple, int] = {}
-    run_spec = {}
-    for r in runs:
-        split = run_split(r)
-        key = (split.train_start, split.valid_start, r["horizon"])
-        run_spec[r["run_id"]] = specs.setdefault(key, len(specs))
-    members = []
-    for (start, end, horizon), sid in specs.items():
-        cond = F.col(S.DATE) < F.lit(end)
-        if start is not None:
-            cond = cond & (F.col(S.DATE) >= F.lit(start))
-        members.append(F.when(cond, F.struct(F.lit(sid).alias("spec"), F.col(S.HORIZONS[horizon]).alias("y"))))
-    train_values = panel.select(F.inline(F.array_compact(F.array(*members))))
-    spec_bounds = outliers.percentile_bounds(train_values, ["y"], 0.1, 0.9, by=["spec"])
-    spec_map = spark.createDataFrame([(rid, sid) for rid, sid in run_spec.items()], "run_id long, spec int")
-    run_bounds = spec_map.join(spec_bounds, "spec", "left").select("run_id", "lower", "upper")
+    panel = store.written(clean_panel(spark, source_dir, [*S.TARGETS, S.MARKET_VALUE]))
+    runs = tables.read_runs(spark, source_dir)
+    years = split_years(runs, first_year(panel)).where("split = 'train'")
+    # Runs with the same training years and horizon share their bounds.
+    ranges = store.written(years.groupBy("run_id", "horizon").agg(F.min("year").alias("first"), F.max("year").alias("last")))
+    spec = ["horizon", "first", "last"]
+    spec_years = ranges.select(*spec).distinct().select(*spec, F.explode(F.sequence("first", "last")).alias("year"))
+    target = F.coalesce(*[F.when(F.col("horizon") == h, F.col(c)) for h, c in S.HORIZONS.items()])
+    train_values = panel.withColumn("year", F.year(S.DATE)).join(spec_years, "year").select(*spec, target.alias("y"))
+    spec_bounds = outliers.percentile_bounds(train_values, ["y"], 0.1, 0.9, by=spec)
+    run_bounds = runs.select("run_id").join(ranges.join(spec_bounds, spec), "run_id", "left").select("run_id", "lower", "upper")
     root = store.job_root(spark, source_dir, "walk_forward")
     store.save_result(run_bounds, "run_bounds", root)
-    panel.unpersist()
     stored = store.load_result(spark, "run_bounds", root)
     p = ingest.forecast_pairs(
         ingest.match_forecasts(tables.read_forecasts(spark, source_dir), tables.read_runs(spark, source_dir), panel)

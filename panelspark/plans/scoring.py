@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from panelspark import schema as S
 from panelspark.operators import scores
-from panelspark.plans.common import clean_panel, matched_forecasts, pairs, run_registry
+from panelspark.operators.splits import split_years
+from panelspark.plans.common import clean_panel, first_year, matched_forecasts, pairs
 from panelspark.sources import store, tables
 
 
@@ -129,19 +130,10 @@ def entry_monthly_supplier_scores(spark: SparkSession, source_dir: str) -> DataF
 
 def forecast_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run and test-year panel date: share of clean panel rows with a clean forecast."""
-    panel = clean_panel(spark, source_dir)
+    panel = store.written(clean_panel(spark, source_dir, [*S.TARGETS, S.MARKET_VALUE]))
     per_date = panel.groupBy(S.DATE).agg(F.count(F.lit(1)).alias("panel_rows"))
-    runs = run_registry(spark, source_dir)
-    year = F.year(S.DATE)
-    members = F.array(
-        *[
-            F.when(
-                (year >= r["test_start_year"]) & (year < r["test_start_year"] + r["test_year_span"]), F.lit(r["run_id"])
-            )
-            for r in runs
-        ]
-    )
-    run_dates = per_date.select(S.DATE, "panel_rows", F.explode(F.array_compact(members)).alias("run_id"))
+    tested = split_years(tables.read_runs(spark, source_dir), first_year(panel)).where("split = 'test'")
+    run_dates = per_date.withColumn("year", F.year(S.DATE)).join(tested, "year").select(S.DATE, "panel_rows", "run_id")
     matched = matched_forecasts(spark, source_dir, panel)
     fc = (
         matched.where(F.col("reason").isNull())

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark import schema as S
-from panelspark.operators.splits import YearSplit, label_split
-from panelspark.plans.common import clean_panel, run_registry, run_split
-from panelspark.sources import tables
+from panelspark.operators.splits import YearSplit, label_split, split_years
+from panelspark.plans.common import clean_panel, first_year
+from panelspark.sources import store, tables
 
 
 def _labelled(spark: SparkSession, source_dir: str, split: YearSplit) -> DataFrame:
@@ -32,12 +32,9 @@ def split_no_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def split_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run and set: rows, distinct dates and first and last date of the clean panel."""
-    per_date = clean_panel(spark, source_dir, []).groupBy(S.DATE).agg(F.count(F.lit(1)).alias("_rows"))
-    labels = []
-    for r in run_registry(spark, source_dir):
-        lab = run_split(r).label(F.col(S.DATE))
-        labels.append(F.struct(F.lit(r["run_id"]).cast("long").alias("run_id"), lab.alias("split")))
-    exploded = per_date.select(S.DATE, "_rows", F.inline(F.array(*labels))).where(F.col("split").isNotNull())
+    per_date = store.written(clean_panel(spark, source_dir, []).groupBy(S.DATE).agg(F.count(F.lit(1)).alias("_rows")))
+    years = split_years(tables.read_runs(spark, source_dir), first_year(per_date))
+    exploded = per_date.withColumn("year", F.year(S.DATE)).join(years, "year")
     return exploded.groupBy("run_id", "split").agg(
         F.sum("_rows").cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("dates"),
