@@ -2,11 +2,13 @@
 
 The pieces of an existing tokenizer get probabilities from their frequency in the
 training documents.  A word's probability is then the sum over all ways to build it from
-pieces, found by a forward recursion in log space (``lattice_score``).  The model itself
-(``score``) also takes a word that occurs in training as one more piece: a word's
-probability is its training frequency, smoothed towards its lattice probability with the
-weight of one occurrence per distinct word.  A document's probability is the product over
-its words and its end.  A word unigram model with add-one smoothing is the baseline.
+pieces, found by a forward recursion in log space, and a document's (``score``) is the
+product over its words and its end.
+
+Two models of whole words stand beside it.  ``base_score`` is a word unigram model with
+add-one smoothing.  ``word_score`` smooths a word's training frequency towards its lattice
+probability, with the weight of one occurrence per distinct word; it forecasts texts
+better where they use the words of the training documents.
 
 Words are scored once for the whole corpus, not once per occurrence:
 
@@ -164,7 +166,7 @@ def _block_scores(docs: pa.Table, words: pa.Table, base: float, end_known: int,
             pa.array((total + end_scores[0]) / math.log(10)),
             pa.array((lattice_total + end_scores[1]) / math.log(10)),
         ],
-        ["id", "n_tokens", "n_known", "base_score", "score", "lattice_score"],
+        ["id", "n_tokens", "n_known", "base_score", "word_score", "score"],
     )
 
 
@@ -173,7 +175,7 @@ def likelihood(docs: DataFrame, training: Column, model_file: str, id_column: st
 
     ``training`` says which rows to learn from (null: not).  Result: ``n_tokens`` (words and one
     end), ``n_known`` (tokens that occur in training rows), ``train_tokens``, ``base_score`` (the
-    word unigram baseline), ``score`` and ``lattice_score``.  ASCII letters count in lower case; null texts are
+    word unigram baseline), ``score`` (the sum over segmentations) and ``word_score``.  ASCII letters count in lower case; null texts are
     empty and have only their end.  Repeated and missing ids are kept as they are.
     """
     rows = docs.select(
@@ -197,20 +199,20 @@ def likelihood(docs: DataFrame, training: Column, model_file: str, id_column: st
     )
     end_scores = (smoothed(np.array([n_ends]), np.array([end_score]), n_train, n_distinct).item(), end_score)
     n_blocks = max(1, math.ceil(n_all / BLOCK_TOKENS))
-    blocks = rows.select(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)).alias("block"), "id", "text").repartition("block")
+    blocks = rows.select(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)).alias("block"), "id", "text").repartition(n_blocks, "block")
     words = blocks.groupBy("block").applyInArrow(_block_words, "block bigint, word string, hash bigint")
     known = words.join(scored, "word").select("block", "hash", "known", "score", "lattice")
 
     base = math.log10(n_train + n_distinct + 1)
     id_type = docs.schema[id_column].dataType.simpleString()
-    schema = f"id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double, lattice_score double"
+    schema = f"id {id_type}, n_tokens bigint, n_known bigint, base_score double, word_score double, score double"
     arrow_type = docs.select(id_column).limit(0).toArrow().schema.field(0).type
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         return _block_scores(left, right, base, n_ends, end_scores, arrow_type)
 
     result = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score, schema)
-    return result.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(n_train).cast("bigint").alias("train_tokens"), "base_score", "score", "lattice_score")
+    return result.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(n_train).cast("bigint").alias("train_tokens"), "base_score", "score", "word_score")
 
 
 def document_likelihood(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
@@ -221,4 +223,4 @@ def document_likelihood(spark: SparkSession, source_dir: str, model_file: str |
     held_out = fold("doc_id", 7) == 2
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     scores = likelihood(read_table(spark, source_dir, "documents"), ~held_out, model_file)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "lattice_score")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "word_score")

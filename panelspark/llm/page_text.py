@@ -132,8 +132,7 @@ def features(page: list[Block]) -> np.ndarray:
     for i, block in enumerate(page):
         text = block.text
         around = _path_slots(block.path)
-        # The words at both ends tell notices and menus; a long text is known by its length.
-        words = (f"{text[:120]} {text[-60:]}" if len(text) > 180 else text).lower().split()
+        words = text.lower().split()
         columns += around
         columns += [_word_slot(w) for w in words]
         values += [1.0] * len(around) + [len(words) ** -0.5] * len(words)
@@ -179,13 +178,16 @@ class BlockLabeller:
         self.weights["out"] = draw.normal(0, 0.1, 2 * hidden).astype(np.float32)
         self.weights["bias"] = np.zeros(1, np.float32)
 
-    def _read(self, x: np.ndarray, mask: np.ndarray, way: str) -> tuple[np.ndarray, list]:
-        """States after each step; padding leaves the state as it is.  ``x`` is (step, page, feature)."""
+    def _read(self, x: np.ndarray, mask: np.ndarray, way: str, tape: list | None = None) -> np.ndarray:
+        """States after each step; padding leaves the state as it is.  ``x`` is (step, page, feature).
+
+        ``tape`` takes what training needs of each step.
+        """
         steps, pages, _ = x.shape
         n = self.hidden
         gates_in = x @ self.weights[f"x{way}"] + self.weights[f"c{way}"]
         state, cell = np.zeros((pages, n), np.float32), np.zeros((pages, n), np.float32)
-        states, tape = np.zeros((steps, pages, n), np.float32), []
+        states = np.zeros((steps, pages, n), np.float32)
         for t in range(steps) if way == "f" else range(steps - 1, -1, -1):
             gates = gates_in[t] + state @ self.weights[f"h{way}"]
             opened = _sigmoid(gates[:, : 3 * n])
@@ -194,20 +196,20 @@ class BlockLabeller:
             live = mask[t][:, None]
             after = np.where(live, keep * cell + take * new, cell)
             shown = np.tanh(after)
-            tape.append((t, state, cell, take, keep, show, new, shown, live))
+            if tape is not None:
+                tape.append((t, state, cell, take, keep, show, new, shown, live))
             state, cell = np.where(live, show * shown, state), after
             states[t] = state
-        return states, tape
+        return states
 
-    def margins(self, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, tuple]:
-        forward, tape_f = self._read(x, mask, "f")
-        backward, tape_b = self._read(x, mask, "b")
-        both = np.concatenate([forward, backward], axis=2)
-        return both @ self.weights["out"] + self.weights["bias"], (both, tape_f, tape_b)
+    def margins(self, x: np.ndarray, mask: np.ndarray, tape_f: list | None = None, tape_b: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+        both = np.concatenate([self._read(x, mask, "f", tape_f), self._read(x, mask, "b", tape_b)], axis=2)
+        return both @ self.weights["out"] + self.weights["bias"], both
 
     def gradients(self, x: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> tuple[dict[str, np.ndarray], float]:
         """Gradients of the mean log loss over all blocks, by backpropagation through time."""
-        margin, (both, tape_f, tape_b) = self.margins(x, mask)
+        tape_f, tape_b = [], []
+        margin, both = self.margins(x, mask, tape_f, tape_b)
         chance, n, total = _sigmoid(margin), self.hidden, mask.sum()
         error = (chance - labels) * mask / total
         out = {"out": np.tensordot(error, both, ((0, 1), (0, 1))), "bias": error.sum(keepdims=True)[0]}

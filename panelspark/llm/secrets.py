@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.text_arrays import byte_table, text_slices
-from panelspark.sources.store import fresh_root, path_exists, written
+from panelspark.sources.store import job_root, path_exists, written
 from panelspark.sources.tables import read_table
 
 MASK = "[SECRET]"
@@ -143,7 +143,7 @@ def scan(docs: DataFrame, ledger: str, text_column: str = "text", rules: tuple[S
     )
     kept = docs.drop("blob", "secrets").withColumn("blob", blob)
     return kept.join(findings, kept["blob"] == findings["_blob"], "left").select(
-        *kept.columns, F.coalesce("secrets", F.array().cast(_SPANS)).alias("secrets")
+        *[kept[c] for c in kept.columns], F.coalesce("secrets", F.array().cast(_SPANS)).alias("secrets")
     )
 
 
@@ -187,9 +187,9 @@ def span_list(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets in all documents: doc_id, n_assign, n_access, n_hex, base_sha256, spans.
 
-    The scan keeps its own new ledger, so the result doesn't depend on earlier runs.
+    The source folder's ledger stays for later runs, which scan only texts and rules that are new.
     """
-    ledger = f"{fresh_root(spark, source_dir, 'secret_scan')}/ledger"
+    ledger = f"{job_root(spark, source_dir, 'secret_scan')}/ledger"
     found = scan(read_table(spark, source_dir, "documents").select("doc_id", "text"), ledger)
 
     def count(kind):

@@ -56,7 +56,7 @@ def store(pages: DataFrame, archive: str, id_column: str = "page_id", url_column
         field("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")),
         field("WARC-Record-ID", urn("id")),
         field("WARC-Target-URI", target),
-        field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        field("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         F.when(F.col("revisit"), field("WARC-Refers-To", urn("first_id"))),
         F.when(F.col("revisit"), field("WARC-Profile", F.lit(_PROFILE))),
@@ -75,14 +75,7 @@ def restore(spark: SparkSession, archive: str) -> DataFrame:
     ``payload_digest`` are measured on it; ``record`` is the record as in a WARC file, where
     revisits have no payload.  A payload that doesn't match its digest stops the job.
     """
-    payloads = spark.read.parquet(f"{archive}/payloads").select("digest", "payload", F.sha2("payload", 256).alias("payload_digest"))
-    fault = F.raise_error(F.concat(F.lit("payload doesn't match its digest "), F.col("digest")))
-    payloads = payloads.select(
-        "digest",
-        "payload",
-        F.length("payload").cast("bigint").alias("payload_bytes"),
-        F.when(F.col("payload_digest") == F.col("digest"), F.col("payload_digest")).otherwise(fault).alias("payload_digest"),
-    )
+    payloads = spark.read.parquet(f"{archive}/payloads").select("digest", "payload")
     headers = spark.read.parquet(f"{archive}/headers")
     id_type = headers.schema["id"].dataType
 
@@ -100,13 +93,27 @@ def restore(spark: SparkSession, archive: str) -> DataFrame:
     )
     body = F.when(F.col("record_type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
     record = F.concat(F.encode("header", "UTF-8"), body, F.lit(b"\r\n\r\n"))
-    return records.join(payloads, "digest").select(
-        "id", "url", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest", record.alias("record")
+    fault = F.raise_error(F.concat(F.lit("payload doesn't match its digest "), F.col("digest")))
+    rebuilt = records.join(payloads, "digest").withColumn("_measured", F.sha2("payload", 256))
+    return rebuilt.select(
+        "id",
+        "url",
+        "record_type",
+        "refers_to",
+        "payload",
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.when(F.col("_measured") == F.col("digest"), F.col("_measured")).otherwise(fault).alias("payload_digest"),
+        record.alias("record"),
     )
 
 
 def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Archive all pages and read them back: page_id, payload_bytes, payload_digest, record_type, refers_to."""
+    """Archive all pages and read them back: page_id, payload_bytes, payload_digest, record_type, refers_to, record_bytes.
+
+    All sizes and digests are measured on the rebuilt records.
+    """
     archive = f"{fresh_root(spark, source_dir, 'page_archive')}/archive"
     store(read_table(spark, source_dir, "pages"), archive)
-    return restore(spark, archive).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return restore(spark, archive).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", F.length("record").cast("bigint").alias("record_bytes")
+    )
