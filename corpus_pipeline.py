@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.llm import decontaminate, near_dedup, pieces, secrets, toxicity
-from panelspark.sources.store import fresh_root, written
+from panelspark.sources.store import job_root, written
 from panelspark.sources.tables import read_table
 
 
@@ -30,7 +30,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, their secrets replaced by a mask."""
-    return secrets.with_masked_text(docs, f"{fresh_root(spark, source_dir, 'corpus_secrets')}/ledger")
+    return secrets.with_masked_text(docs, f"{job_root(spark, source_dir, 'corpus_secrets')}/ledger")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
