@@ -11,6 +11,7 @@ import argparse
 from panelspark.plans import (
     backtest_jobs,
     calendar_jobs,
+    credit_jobs,
     factor_jobs,
     ingest_jobs,
     model_jobs,
@@ -32,6 +33,7 @@ MODULES = [
     split_jobs,
     outlier_jobs,
     calendar_jobs,
+    credit_jobs,
     backtest_jobs,
     factor_jobs,
     neutralize_jobs,
