@@ -12,19 +12,24 @@ from panelspark.plans.model_jobs import rolling_retrain
 from panelspark.sources import store
 
 
+def _pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecasts with their returns, joined once: the deciles' limits, members and returns all read them."""
+    return store.written(pairs(spark, source_dir).select("run_id", S.DATE, "p", "y"))
+
+
 def quantile_portfolio_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run, date and forecast decile: pairs and equal-weighted realised return."""
-    return portfolio.decile_returns(pairs(spark, source_dir), ["run_id", S.DATE])
+    return portfolio.decile_returns(_pairs(spark, source_dir), ["run_id", S.DATE])
 
 
 def long_short_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run and date: top minus bottom decile return."""
-    return portfolio.long_short(pairs(spark, source_dir), ["run_id", S.DATE])
+    return portfolio.long_short(_pairs(spark, source_dir), ["run_id", S.DATE])
 
 
 def _long_short(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The long-short series, kept once it is computed: it is small (one row per run and date)."""
-    return portfolio.long_short(pairs(spark, source_dir), ["run_id", S.DATE]).persist()
+    """The long-short series, stored because several indicators read it: one row per run and date."""
+    return store.written(long_short_returns(spark, source_dir))
 
 
 def cumulative_return_series(spark: SparkSession, source_dir: str) -> DataFrame:

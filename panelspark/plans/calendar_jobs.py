@@ -44,7 +44,7 @@ def adjacent_month_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def panel_month_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every calendar month from the first to the last panel month, with panel counts."""
-    panel = clean_panel(spark, source_dir)
+    panel = clean_panel(spark, source_dir, [])
     m = months.month_start(F.col(S.DATE))
     per_month_code = panel.groupBy(m.alias("month_start"), S.INSTRUMENT).agg(
         F.count(F.lit(1)).alias("_rows"), F.max(S.DATE).alias("_last")
