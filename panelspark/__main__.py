@@ -25,6 +25,7 @@ from panelspark.plans import (
 )
 from panelspark.session import get_session
 from panelspark.streaming import jobs as streaming_jobs
+from panelspark.streaming import overdue, user_activity
 
 MODULES = [
     ingest_jobs,
@@ -41,6 +42,8 @@ MODULES = [
     segmentation_jobs,
     sentiment_jobs,
     streaming_jobs,
+    overdue,
+    user_activity,
 ]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark import schema as S
 from panelspark.operators import portfolio
+from panelspark.operators.min_variance import minimum_variance
 from panelspark.plans.common import clean_panel, pairs
 from panelspark.plans.model_jobs import rolling_retrain
 from panelspark.sources import store
@@ -71,3 +72,20 @@ def walk_forward_strategy(spark: SparkSession, source_dir: str) -> DataFrame:
     named = series.withColumn("portfolio", F.lit("net of costs"))
     store.save_result(portfolio.indicators(named, ["portfolio"], S.DATE, "net"), "indicators", root)
     return series
+
+
+def minimum_variance_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month the long-only portfolio of all stocks with the least risk, as a defensive alternative.
+
+    Stores the weights, what they earned in the next month, and the six indicators of these
+    returns as the tables ``weights``, ``returns`` and ``indicators``.
+    """
+    root = store.job_root(spark, source_dir, "minimum_variance_weights")
+    panel = store.written(clean_panel(spark, source_dir, ["price_change_pct", S.DEFAULT_TARGET]))
+    store.save_result(minimum_variance(panel, S.DATE, S.INSTRUMENT, "price_change_pct"), "weights", root)
+    weights = store.load_result(spark, "weights", root)
+    earned = F.when(F.count(S.DEFAULT_TARGET) > 0, F.sum(F.col("weight") * F.coalesce(S.DEFAULT_TARGET, F.lit(0.0))))
+    store.save_result(weights.join(panel, S.KEY).groupBy(S.DATE).agg(earned.alias("ret")), "returns", root)
+    returns = store.load_result(spark, "returns", root).withColumn("portfolio", F.lit("minimum variance"))
+    store.save_result(portfolio.indicators(returns, ["portfolio"], S.DATE, "ret"), "indicators", root)
+    return weights

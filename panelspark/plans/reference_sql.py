@@ -624,6 +624,27 @@ SELECT feature, bin, n, defaults, woe, sum((g - b) * woe) OVER (PARTITION BY fea
 CREDIT_SCORECARD_BINS_SQL = _scorecard_sql()
 
 
+OVERDUE_DELIVERIES_SQL = f"""WITH listed AS (SELECT DISTINCT {_norm('instrument')} AS instrument, list_date, delist_date FROM instruments),
+delivered AS (
+    SELECT date_trunc('month', datetime)::DATE AS month, {_norm('instrument')} AS instrument, loaded_at
+    FROM factor_panel WHERE {_norm('instrument')} IN (SELECT instrument FROM listed)
+),
+months AS (SELECT DISTINCT month, (month + INTERVAL 1 MONTH + INTERVAL 7 DAY)::TIMESTAMP AS due_at FROM delivered WHERE month IS NOT NULL)
+SELECT DISTINCT instrument, month, due_at
+FROM months JOIN listed ON list_date <= last_day(month) AND (delist_date IS NULL OR delist_date > last_day(month))
+WHERE due_at <= (SELECT max(loaded_at::TIMESTAMP) FROM delivered WHERE month IS NOT NULL)
+  AND NOT EXISTS (FROM delivered d WHERE d.month = months.month AND d.instrument = listed.instrument AND d.loaded_at::TIMESTAMP < due_at)"""
+
+USER_SESSIONS_SQL = """WITH own AS (SELECT DISTINCT * FROM events WHERE ts IS NOT NULL AND user_id IS NOT NULL),
+begun AS (
+    SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) < INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins FROM own
+),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY ts) AS session FROM begun)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_events,
+       count(*) FILTER (lower(trim(event_type)) = 'purchase') AS n_purchases
+FROM numbered GROUP BY user_id, session"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {

@@ -131,9 +131,12 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
 
     ``max`` over a struct is an ordinary aggregate, so Spark combines rows map-side
     before the shuffle: a key holding a large share of all rows is reduced in every
-    task first, and no group is ever gathered whole.
+    task first, and no group is ever gathered whole.  If the keys are all columns,
+    that leaves the distinct rows.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
+    if not order + rest:
+        return df.distinct()
     packed = F.struct(*[F.col(f"`{c}`") for c in order + rest]).alias("_v")
     out = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.max(packed).alias("_v"))
     return out.select(*keys, *[F.col("_v")[c].alias(c) for c in order + rest]).select(*df.columns)

@@ -23,7 +23,7 @@ FORECAST_KEY = ["run_id", S.DATE, S.INSTRUMENT]
 SCORE_SCHEMA = "run_id bigint, datetime date, n_pairs bigint, msfe double, r2cs double, biascs double"
 
 
-def _stream(spark: SparkSession, source_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -31,13 +31,33 @@ def _stream(spark: SparkSession, source_dir: str, name: str, schema, files_per_b
     )
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
+    """Process everything that has arrived, then stop."""
     try:
         query.processAllAvailable()
     finally:
         query.stop()
 
 
+def replace_days(rows: DataFrame, touched: DataFrame, day: str, path: str) -> None:
+    """Replace the partitions of ``touched`` days in the table at ``path`` by ``rows``.
+
+    One placeholder row per day, NULL but for the day, makes every touched partition be
+    replaced, so a day without rows is emptied.  Readers leave placeholders out.
+    """
+    placeholders = touched.select(day)
+    rows.unionByName(placeholders, allowMissingColumns=True).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(day).parquet(path)
+
+
+def stored_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, empty if no batch has written to it."""
+    if not store.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def start_panel_upsert(spark: SparkSession, source_dir: str, root: str):
     """Start the stream that upserts panel deliveries into ``root``/clean_panel."""
     instruments = tables.read_instruments(spark, source_dir).persist()
@@ -48,14 +68,14 @@ def start_panel_upsert(spark: SparkSession, source_dir: str, root: str):
         upsert_panel_batch(spark, table, batch, instruments, f"epoch-{epoch}", f"{root}/quarantine")
         batch.unpersist()
 
-    raw = _stream(spark, source_dir, "factor_panel", S.PANEL_SCHEMA)
+    raw = read_stream(spark, source_dir, "factor_panel", S.PANEL_SCHEMA)
     return raw.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/_checkpoint").start()
 
 
 def panel_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream panel deliveries into the clean panel; the latest delivery per key wins."""
     root = store.fresh_root(spark, source_dir, "panel_stream_upsert")
-    _run(start_panel_upsert(spark, source_dir, root))
+    run_to_end(start_panel_upsert(spark, source_dir, root))
     return store.load_result(spark, "clean_panel", root, S.PANEL_SCHEMA)
 
 
@@ -104,14 +124,14 @@ def start_forecast_scores(spark: SparkSession, source_dir: str, root: str):
         )
         matched.unpersist()
 
-    raw = _stream(spark, source_dir, "forecasts", S.FORECAST_SCHEMA)
+    raw = read_stream(spark, source_dir, "forecasts", S.FORECAST_SCHEMA)
     return raw.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/_checkpoint").start()
 
 
 def forecast_stream_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream forecast submissions and keep per run and date scores current."""
     root = store.fresh_root(spark, source_dir, "forecast_stream_scores")
-    _run(start_forecast_scores(spark, source_dir, root))
+    run_to_end(start_forecast_scores(spark, source_dir, root))
     scored = spark.read.schema(SCORE_SCHEMA).parquet(f"{root}/scores").where(F.col("run_id").isNotNull())
     return scored.select(*[c.split()[0] for c in SCORE_SCHEMA.split(", ")])
 
@@ -127,7 +147,7 @@ def start_phrase_labelling(spark: SparkSession, source_dir: str, root: str):
         sentiment.train_classifier(clean).write().overwrite().save(saved)
         store.mark(spark, ready)
     model = PipelineModel.load(saved)
-    parsed = ingest.parse_phrases(_stream(spark, source_dir, "phrases", S.PHRASE_SCHEMA))
+    parsed = ingest.parse_phrases(read_stream(spark, source_dir, "phrases", S.PHRASE_SCHEMA))
     valid = sentiment.predict(model, parsed.where(F.col("reason").isNull()).select("phrase_id", "sentence"))
     labelled = (
         valid.writeStream.format("parquet")
@@ -150,5 +170,5 @@ def phrase_stream_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Label streamed phrase lines with a classifier trained beforehand on the clean phrases."""
     root = store.fresh_root(spark, source_dir, "phrase_stream_sentiment")
     for q in start_phrase_labelling(spark, source_dir, root):
-        _run(q)
+        run_to_end(q)
     return spark.read.parquet(f"{root}/labelled").select("phrase_id", "sentence", "predicted")

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["factor_panel", "instruments", "industries", "model_runs", "forecasts", "phrases", "lineitem", "orders", "loan_applications"]
+TABLES = ["factor_panel", "instruments", "industries", "model_runs", "forecasts", "phrases", "lineitem", "orders", "loan_applications", "events"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -18,8 +18,9 @@ from panelspark.plans import (
     split_jobs,
 )
 from panelspark.plans.reference_sql import reference_sql
+from panelspark.streaming import overdue, user_activity
 
-MODULES = [backtest_jobs, calendar_jobs, credit_jobs, factor_jobs, ingest_jobs, model_jobs, neutralize_jobs, outlier_jobs, quality_jobs, scoring, sentiment_jobs, split_jobs]
+MODULES = [backtest_jobs, calendar_jobs, credit_jobs, factor_jobs, ingest_jobs, model_jobs, neutralize_jobs, outlier_jobs, quality_jobs, scoring, sentiment_jobs, split_jobs, overdue, user_activity]
 
 
 def job(name):

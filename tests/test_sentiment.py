@@ -21,7 +21,7 @@ def test_lexicon_counts_sentences(spark):
 def test_restarted_stream_keeps_its_model(spark, data_dir, scratch_dir, monkeypatch):
     source = f"{data_dir}/sf0.001"
     for query in jobs.start_phrase_labelling(spark, source, scratch_dir):
-        jobs._run(query)
+        jobs.run_to_end(query)
     labelled = spark.read.parquet(f"{scratch_dir}/labelled").count()
 
     def refit(*_):
@@ -29,5 +29,5 @@ def test_restarted_stream_keeps_its_model(spark, data_dir, scratch_dir, monkeypa
 
     monkeypatch.setattr(sentiment, "train_classifier", refit)
     for query in jobs.start_phrase_labelling(spark, source, scratch_dir):
-        jobs._run(query)
+        jobs.run_to_end(query)
     assert labelled == spark.read.parquet(f"{scratch_dir}/labelled").count() > 0

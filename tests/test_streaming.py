@@ -29,7 +29,7 @@ def test_panel_stream_restart_gives_batch_result(spark, data_dir, scratch_dir):
     while time.time() < deadline and not any(p["batchId"] >= 0 and p["numInputRows"] > 0 for p in q.recentProgress):
         time.sleep(0.5)
     q.stop()
-    jobs._run(jobs.start_panel_upsert(spark, src, root))
+    jobs.run_to_end(jobs.start_panel_upsert(spark, src, root))
     got = store.load_result(spark, "clean_panel", root, S.PANEL_SCHEMA)
     expected, _ = ingest.clean_panel(raw, tables.read_instruments(spark, src))
     assert got.count() == expected.count()
