@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.cleaning import strip_spaces
-from panelspark.operators.quantiles import number, order_statistics, with_group_row
+from panelspark.operators.quantiles import number, order_statistics
+from panelspark.sources.store import written
 
 BINS = 10
 MISSING = ""
@@ -52,3 +53,22 @@ def evidence(df: DataFrame, bins: dict[str, Column], outcome: str) -> DataFrame:
     return shares.withColumn("woe", woe).select(
         "feature", "bin", "n", "defaults", "woe", F.sum((F.col("_g") - F.col("_b")) * F.col("woe")).over(feature).alias("iv")
     )
+
+
+def stability(base: DataFrame, new: DataFrame, bins: dict[str, Column], period: str) -> DataFrame:
+    """Per feature and ``period`` of ``new``: its rows ``n`` and ``psi``, how far its bins have moved from those of ``base``.
+
+    ``psi`` sums ``(q - p) ln(q / p)`` over the bins that either side holds, where ``p`` and ``q``
+    are the shares of base and new rows.  Half a row is added to every bin, so none is empty.
+    """
+    cells = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), b.alias("bin")) for f, b in bins.items()]))
+    before = base.select(cells).groupBy("feature", "bin").agg(F.count("*").alias("_p"))
+    now = written(new.select(period, cells).groupBy("feature", period, "bin").agg(F.count("*").alias("_q")))
+    # Every bin of the base is set against every period, few as these are.
+    kept = now.select("feature", period).distinct().join(before, "feature")
+    both = kept.unionByName(now, allowMissingColumns=True).groupBy("feature", period, "bin")
+    both = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_p", "_q")])
+    of_period = Window.partitionBy("feature", period)
+    p, q = ((F.col(c) + 0.5) / (F.sum(c).over(of_period) + 0.5 * F.count("*").over(of_period)) for c in ("_p", "_q"))
+    shares = both.select("feature", period, "_q", p.alias("p"), q.alias("q"))
+    return shares.groupBy("feature", period).agg(F.sum("_q").alias("n"), F.sum((F.col("q") - F.col("p")) * F.ln(F.col("q") / F.col("p"))).alias("psi"))

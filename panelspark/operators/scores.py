@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 METRICS = ("msfe", "r2cs", "biascs")
@@ -160,3 +160,27 @@ def evaluate(
     )
     names = list(METRICS) if metric == "all" else [metric]
     return scored.select(*by, *names)
+
+
+def difference_tests(pairs: DataFrame, run: str, horizon: str, months: dict[str, int], date: str, key: str, y: str, p: str) -> DataFrame:
+    """Whether one of two runs of a horizon has lower errors: ``run_a, run_b, n_dates, mean_diff, std_error, t_stat``.
+
+    Each date's difference in msfe is taken over the stocks that both runs forecast, two at least.
+    Returns over several months overlap, so the standard error adds the covariances between
+    dates less than ``months[horizon]`` apart.  It is NULL for one date or if that sum isn't above 0.
+    Pairs without ``y`` or ``p`` are left out.  Runs are compared per stock and date, which
+    holds one row for each run at most.
+    """
+    known = _prepare(pairs, y, p, [run, horizon, date, key], None, "skip")
+    errors = known.groupBy(horizon, date, key).agg(F.sort_array(F.collect_list(F.struct(F.col(run).alias("run"), (F.col("_y") - F.col("_p")).alias("error")))).alias("_runs"))
+    later = "transform(slice(_runs, i + 2, size(_runs)), b -> struct(a.run AS run_a, b.run AS run_b, a.error AS _a, b.error AS _b))"
+    both = errors.select(horizon, date, F.expr(f"inline(flatten(transform(_runs, (a, i) -> {later})))"))
+    per_date = both.groupBy(horizon, "run_a", "run_b", date).agg(F.count("*").alias("_n"), (F.var_pop("_a") - F.var_pop("_b")).alias("_diff"))
+    of_runs = Window.partitionBy(horizon, "run_a", "run_b")
+    centred = per_date.where("_n >= 2").withColumn("_c", F.col("_diff") - F.avg("_diff").over(of_runs))
+    near = F.coalesce(*[F.when(F.col(horizon) == h, F.sum("_c").over(of_runs.orderBy(date).rowsBetween(1 - m, m - 1))) for h, m in months.items()])
+    tests = centred.withColumn("_near", near).groupBy("run_a", "run_b").agg(
+        F.count("*").alias("n_dates"), F.avg("_diff").alias("mean_diff"), F.avg(F.col("_c") * F.col("_near")).alias("_v")
+    )
+    error = F.when((F.col("n_dates") >= 2) & (F.col("_v") > 0), F.sqrt(F.col("_v") / F.col("n_dates")))
+    return tests.select("run_a", "run_b", "n_dates", "mean_diff", error.alias("std_error"), (F.col("mean_diff") / error).alias("t_stat"))

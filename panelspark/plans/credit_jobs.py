@@ -24,13 +24,26 @@ def _bins(known: DataFrame) -> dict[str, Column]:
     return scorecard.rank_bins(known, NUMBERS) | {c: scorecard.text_bin(c) for c in TEXTS}
 
 
+def _scorecard_base(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The applications that the scorecard is built on: those before 2020 whose outcome is known."""
+    known = read_table(spark, source_dir, "loan_applications").where((F.col("applied_on") < SCORECARD_END) & F.col("defaulted").isNotNull())
+    return store.written(known.select("defaulted", *FEATURES))
+
+
 def credit_scorecard_bins(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bins of every applicant feature with their weight of evidence, to select and code scorecard features."""
-    known = read_table(spark, source_dir, "loan_applications").where((F.col("applied_on") < SCORECARD_END) & F.col("defaulted").isNotNull())
-    known = store.written(known.select("defaulted", *FEATURES))
+    known = _scorecard_base(spark, source_dir)
     return scorecard.evidence(known, _bins(known), "defaulted")
 
 
+def applicant_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each feature of a quarter's applicants has moved from those the scorecard was built on, to know when to rebuild it."""
+    base = _scorecard_base(spark, source_dir)
+    new = read_table(spark, source_dir, "loan_applications").where(F.col("applied_on") >= SCORECARD_END)
+    new = new.select(F.trunc("applied_on", "quarter").alias("quarter"), *FEATURES)
+    return scorecard.stability(base, new, _bins(base), "quarter").select("feature", "quarter", "n", "psi")
+
+
 def _coded(bins: dict[str, Column], evidence: DataFrame, n: int) -> list[Column]:
     """Each feature as the weight of evidence of its bin; 0 for bins that are rare, new or one-sided."""
     usual = evidence.where((F.col("n") >= LEAST_SHARE * n) & F.col("woe").isNotNull()).select("feature", "bin", "woe").collect()

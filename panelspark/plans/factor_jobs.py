@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark import schema as S
-from panelspark.operators.premia import mean_premia, premia_by_date
+from panelspark.operators.gaps import fill_by_median
+from panelspark.operators.premia import attribution, mean_premia, premia_by_date, prepared, slopes_by_date
 from panelspark.operators.price_history import price_history
 from panelspark.operators.quantiles import number
-from panelspark.plans.common import clean_panel
+from panelspark.plans.common import clean_panel, pairs
 from panelspark.sources import store
 
 
@@ -50,3 +53,27 @@ def factor_premia(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_history_factors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Momentum, volatility and market beta of every clean panel row, as further factors for return models."""
     return price_history(clean_panel(spark, source_dir, ["price_change_pct"]), S.DATE, S.INSTRUMENT, "price_change_pct")
+
+
+def factor_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill missing factors by the median of the stock's industry on the date, so that models can forecast every stock."""
+    panel = store.written(clean_panel(spark, source_dir).drop(S.LOADED_AT))
+    return fill_by_median(panel, S.FACTORS, [[S.DATE, S.INDUSTRY], [S.DATE]])
+
+
+def return_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Explain each run's long-short return by the factors that its picks lean on."""
+    panel = store.written(clean_panel(spark, source_dir, [*S.TARGETS, *S.FACTORS]))
+    forecasts = store.written(pairs(spark, source_dir).select("run_id", "horizon", *S.KEY, "p"))
+    parts = []
+    for horizon, target in S.HORIZONS.items():
+        own = forecasts.where(F.col("horizon") == horizon).drop("horizon")
+        if own.isEmpty():
+            continue
+        rows = panel.select(*S.KEY, F.col(target).alias("_y"), *S.FACTORS)
+        z = store.written(prepared(rows, S.DATE, S.FACTORS, "_y", [S.INSTRUMENT]))
+        slopes = slopes_by_date(z, S.DATE, S.FACTORS, "_y")
+        parts.append(attribution(own, z, slopes, "run_id", S.DATE, S.INSTRUMENT, S.FACTORS, "_y"))
+    if not parts:
+        return spark.createDataFrame([], "run_id bigint, datetime date, source string, exposure double, contribution double")
+    return reduce(DataFrame.unionByName, parts)

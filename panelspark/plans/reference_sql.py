@@ -645,6 +645,80 @@ SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_
 FROM numbered GROUP BY user_id, session"""
 
 
+MODEL_DIFFERENCE_TESTS_SQL = (
+    _PAIRS.rstrip()
+    + ",\n"
+    + _COMPLETE_PAIRS
+    + """,
+diffs AS (
+    SELECT a.run_id AS run_a, b.run_id AS run_b, CAST(rtrim(a.horizon, 'M') AS INTEGER) AS h, datetime,
+           var_pop(a.y - a.p) - var_pop(b.y - b.p) AS diff
+    FROM complete_pairs a JOIN complete_pairs b USING (datetime, instrument)
+    WHERE a.horizon = b.horizon AND a.run_id < b.run_id
+    GROUP BY ALL HAVING count(*) >= 2
+),
+centred AS (
+    SELECT *, diff - avg(diff) OVER runs AS c, row_number() OVER (runs ORDER BY datetime) AS t FROM diffs WINDOW runs AS (PARTITION BY run_a, run_b)
+),
+sums AS (
+    SELECT a.run_a, a.run_b, sum(a.c * b.c) AS s
+    FROM centred a JOIN centred b ON b.run_a = a.run_a AND b.run_b = a.run_b AND abs(a.t - b.t) < a.h GROUP BY a.run_a, a.run_b
+),
+tests AS (SELECT run_a, run_b, count(*) AS n, avg(diff) AS d, any_value(s) / count(*) AS v FROM centred JOIN sums USING (run_a, run_b) GROUP BY run_a, run_b)
+SELECT run_a, run_b, n AS n_dates, d AS mean_diff, CASE WHEN n >= 2 AND v > 0 THEN sqrt(v / n) END AS std_error,
+       CASE WHEN n >= 2 AND v > 0 THEN d / sqrt(v / n) END AS t_stat
+FROM tests"""
+)
+
+
+def _gap_fill_sql() -> str:
+    """Medians by industry and date, then by date."""
+    near = ", ".join(f"CASE WHEN industry_name IS NOT NULL THEN median({f}) OVER (PARTITION BY datetime, industry_name) END AS near_{f}" for f in S.FACTORS)
+    far = ", ".join(f"median({f}) OVER (PARTITION BY datetime) AS far_{f}" for f in S.FACTORS)
+    filled = ", ".join(f"coalesce({f}, near_{f}, far_{f}) AS {f}" for f in S.FACTORS)
+    count = " + ".join(f"({f} IS NULL AND coalesce(near_{f}, far_{f}) IS NOT NULL)::INT" for f in S.FACTORS)
+    return _with(CLEAN_PANEL_CTE) + f""", medians AS (SELECT *, {near}, {far} FROM clean_panel)
+SELECT datetime, instrument, industry_name, {", ".join(S.TARGETS)}, {filled}, ({count})::INT AS n_filled FROM medians"""
+
+
+FACTOR_GAP_FILL_SQL = _gap_fill_sql()
+
+
+def _drift_sql() -> str:
+    """Bins of the scorecard's base, and where later applications fall among them."""
+    numbers = ["age", "employment_years", "annual_income", "amount", "term_months", "open_accounts", "credit_used", "late_payments", "inquiries"]
+    texts = ["employment", "education", "housing", "purpose"]
+    cells = [
+        f"""SELECT '{f}' AS feature, quarter, base, CASE WHEN v IS NULL THEN '' WHEN k = 0 THEN '1'
+            ELSE CAST(least(10 * smaller // k + 1, 10) AS VARCHAR) END AS bin
+        FROM (SELECT quarter, base, v, count(v) FILTER (base) OVER () AS k,
+                     coalesce(count(v) FILTER (base) OVER (ORDER BY v RANGE UNBOUNDED PRECEDING EXCLUDE GROUP), 0) AS smaller
+              FROM (SELECT quarter, base, {_finite(f'CAST({f} AS DOUBLE)')} AS v FROM rows))"""
+        for f in numbers
+    ] + [f"SELECT '{f}' AS feature, quarter, base, coalesce(lower(trim({f})), '') AS bin FROM rows" for f in texts]
+    return (
+        """WITH rows AS (
+    SELECT *, date_trunc('quarter', applied_on)::DATE AS quarter, applied_on < DATE '2020-01-01' AS base FROM loan_applications
+    WHERE applied_on >= DATE '2020-01-01' OR defaulted IS NOT NULL
+),
+cells AS ("""
+        + "\nUNION ALL ".join(cells)
+        + """),
+p AS (SELECT feature, bin, count(*) AS p FROM cells WHERE base GROUP BY ALL),
+q AS (SELECT feature, quarter, bin, count(*) AS q FROM cells WHERE NOT base GROUP BY ALL),
+held AS (SELECT feature, quarter, bin FROM q UNION SELECT feature, quarter, bin FROM p JOIN (SELECT DISTINCT quarter FROM q) ON TRUE),
+counts AS (
+    SELECT feature, quarter, coalesce(p, 0) AS p, coalesce(q, 0) AS q, count(*) OVER own AS m, sum(coalesce(p, 0)) OVER own AS np, sum(coalesce(q, 0)) OVER own AS nq
+    FROM held LEFT JOIN p USING (feature, bin) LEFT JOIN q USING (feature, quarter, bin) WINDOW own AS (PARTITION BY feature, quarter)
+),
+shares AS (SELECT feature, quarter, q AS n, (p + 0.5) / (np + 0.5 * m) AS p, (q + 0.5) / (nq + 0.5 * m) AS q FROM counts)
+SELECT feature, quarter, sum(n)::BIGINT AS n, sum((q - p) * ln(q / p)) AS psi FROM shares GROUP BY feature, quarter"""
+    )
+
+
+APPLICANT_DRIFT_SQL = _drift_sql()
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {

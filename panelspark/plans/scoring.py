@@ -164,3 +164,9 @@ def forecast_ensemble(spark: SparkSession, source_dir: str) -> DataFrame:
     return centred.groupBy("horizon", *S.KEY).agg(
         F.count(F.lit(1)).alias("n_runs"), F.avg("_d").alias("y_pred"), (F.max("_d") - F.min("_d")).alias("spread")
     )
+
+
+def model_difference_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every two runs of a horizon, whether one really forecasts better or the difference may be chance."""
+    months = {label: int(label.rstrip("M")) for label in S.HORIZONS}
+    return scores.difference_tests(pairs(spark, source_dir), "run_id", "horizon", months, S.DATE, S.INSTRUMENT, "y", "p")

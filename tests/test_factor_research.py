@@ -11,7 +11,7 @@ from panelspark import schema as S
 from panelspark.operators import portfolio
 from panelspark.operators.premia import mean_premia, premia_by_date
 from panelspark.operators.price_history import price_history
-from panelspark.plans import backtest_jobs
+from panelspark.plans import backtest_jobs, factor_jobs
 from panelspark.plans.common import clean_panel
 from panelspark.sources import store
 
@@ -93,3 +93,32 @@ def test_strategy_follows_its_stored_forecasts(spark, data_dir):
     known = got["net"].dropna()
     stored = store.load_result(spark, "indicators", root).collect()[0]
     assert stored["n_periods"] == len(known) and stored["volatility_ann"] == pytest.approx(known.std() * 12**0.5)
+
+
+def test_contributions_add_up_to_the_long_short_return(spark, data_dir):
+    source = f"{data_dir}/sf0.01"
+    got = factor_jobs.return_attribution(spark, source).toPandas()
+    assert set(got["source"]) == {*S.FACTORS, "specific"} and not got.duplicated(["run_id", S.DATE, "source"]).any()
+    total = got.groupby(["run_id", S.DATE])["contribution"].sum()
+    traded = backtest_jobs.long_short_returns(spark, source).toPandas().set_index(["run_id", S.DATE])["long_short"].dropna()
+    assert len(total) > 100 and set(total.index) <= set(traded.index)
+    np.testing.assert_allclose(total, traded[total.index], atol=1e-12)
+
+    # One date of one run, from the definition.
+    run, day = total.index[len(total) // 2]
+    months = spark.read.parquet(f"{source}/model_runs.parquet").where(F.col("run_id") == int(run)).first()["horizon"]
+    rows = clean_panel(spark, source).where(F.col(S.DATE) == day).toPandas().set_index(S.INSTRUMENT).dropna(subset=[S.HORIZONS[months]])
+    z, y = {}, rows[S.HORIZONS[months]]
+    for f in S.FACTORS:
+        x = rows[f].clip(rows[f].quantile(0.1), rows[f].quantile(0.9))
+        z[f] = ((x - x.mean()) / x.std()).fillna(0)
+    z = pd.DataFrame(z)
+    slopes = np.linalg.lstsq(np.column_stack([np.ones(len(z)), z]), y, rcond=None)[0][1:]
+    from panelspark.plans.common import pairs
+
+    p = pairs(spark, source).where((F.col("run_id") == int(run)) & (F.col(S.DATE) == day)).toPandas().set_index(S.INSTRUMENT)["p"].dropna()
+    decile = 10 * (p.rank(method="min") - 1) // len(p) + 1
+    top, bottom = (z.loc[z.index.intersection(p.index[decile == d])].mean() for d in (10, 1))
+    mine = got[(got["run_id"] == run) & (got[S.DATE] == day)].set_index("source").loc[S.FACTORS]
+    np.testing.assert_allclose(mine["exposure"], top - bottom, atol=1e-9)
+    np.testing.assert_allclose(mine["contribution"], (top - bottom) * slopes, atol=1e-9)
