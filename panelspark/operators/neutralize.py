@@ -1,7 +1,8 @@
 """Factor neutralisation within each date: by industry, and by industry and size.
 
 Group means are partial aggregates joined back on their keys, so a large
-industry is never gathered in one task.  The size regression uses the
+industry is never gathered in one task.  They are stored first: Spark then
+knows their size, and broadcasts them instead of shuffling the rows if they are small.  The size regression uses the
 Frisch-Waugh-Lovell form: with industry intercepts, the slope on log market
 value is the pooled slope of industry-demeaned values, and the residual is
 the demeaned factor minus slope times demeaned log size.
@@ -15,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark import schema as S
+from panelspark.sources.store import written
 
 
 def industry_neutral(df: DataFrame, factors: Sequence[str], date: str = S.DATE, industry: str = S.INDUSTRY) -> DataFrame:
     """Each factor minus its mean over the rows of the same date and industry."""
-    means = df.groupBy(date, industry).agg(*[F.avg(c).alias(f"_m_{c}") for c in factors])
+    means = written(df.groupBy(date, industry).agg(*[F.avg(c).alias(f"_m_{c}") for c in factors]))
     j = df.join(means, [date, industry], "left")
     out = []
     for c in df.columns:
@@ -60,7 +62,7 @@ def size_industry_neutral(
         *[F.avg(F.when(usable(f), F.col(f))).alias(f"_mf_{f}") for f in factors],
         *[F.avg(F.when(usable(f), F.col("_x"))).alias(f"_mx_{f}") for f in factors],
     )
-    centred = base.join(group_means, [date, industry], "left").select(
+    centred = base.join(written(group_means), [date, industry], "left").select(
         *df.columns,
         *[F.when(usable(f), F.col(f) - F.col(f"_mf_{f}")).alias(f"_fc_{f}") for f in factors],
         *[F.when(usable(f), F.col("_x") - F.col(f"_mx_{f}")).alias(f"_xc_{f}") for f in factors],
@@ -74,7 +76,7 @@ def size_industry_neutral(
             for f in factors
         ]
     )
-    j = centred.join(slopes, date, "left")
+    j = centred.join(written(slopes), date, "left")
     out = []
     for c in df.columns:
         if c in factors:

@@ -89,7 +89,7 @@ def forecast_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest forecast per run, date and code inside its run's test years and the panel; stored."""
     from panelspark.plans.common import matched_forecasts
 
-    matched = matched_forecasts(spark, source_dir)
+    matched = store.written(matched_forecasts(spark, source_dir))
     root = store.job_root(spark, source_dir, "forecast_ingest")
     store.save_result(ingest.forecast_quarantine(matched), "quarantine", root)
     store.save_result(ingest.clean_forecasts(matched), "clean_forecasts", root)

@@ -12,7 +12,7 @@ from panelspark.sources.store import written
 
 def _split_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = ingest.clean_phrases(ingest.parse_phrases(tables.read_phrases(spark, source_dir)))
-    return clean.withColumn("split", F.when(sentiment.held_out(), F.lit("test")).otherwise(F.lit("train"))).persist()
+    return written(clean.withColumn("split", F.when(sentiment.held_out(), F.lit("test")).otherwise(F.lit("train"))))
 
 
 def _scored(spark: SparkSession, source_dir: str) -> DataFrame:
