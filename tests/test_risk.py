@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelspark import schema as S
 from panelspark.operators.joint_outliers import joint_distances
 from panelspark.operators.min_variance import minimum_variance
-from panelspark.plans import backtest_jobs
+from panelspark.plans import backtest_jobs, quality_jobs
 from panelspark.plans.common import clean_panel
 from panelspark.sources import store
 
@@ -84,3 +84,11 @@ def test_rows_odd_only_in_combination_are_found(spark):
     twins = joint_distances(df.withColumn("b", F.col("a")), "day", "key", list("abcd"), 3.357)
     assert twins.where("distance IS NOT NULL").isEmpty() and twins.count() == 3000
     assert joint_distances(df.limit(0), "day", "key", list("abcd"), 3.357).count() == 0
+
+
+def test_every_complete_panel_record_gets_a_distance(spark, data_dir):
+    source = f"{data_dir}/odd"
+    got = quality_jobs.panel_outlier_rows(spark, source).toPandas()
+    complete = clean_panel(spark, source).dropna(subset=S.FACTORS).select(*S.KEY).toPandas()
+    assert len(got.merge(complete, on=S.KEY)) == len(got) == len(complete) > 0
+    assert got["distance"].median() == pytest.approx(17.338) and (got["outlier"] == (got["distance"] > 42.312)).all()
