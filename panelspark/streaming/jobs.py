@@ -23,12 +23,13 @@ FORECAST_KEY = ["run_id", S.DATE, S.INSTRUMENT]
 SCORE_SCHEMA = "run_id bigint, datetime date, n_pairs bigint, msfe double, r2cs double, biascs double"
 
 
-def read_stream(spark: SparkSession, source_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables.stream_glob(source_dir, name))
-    )
+def read_stream(spark: SparkSession, source_dir: str, name: str, schema) -> DataFrame:
+    """A table as a stream whose micro-batches take all files that have arrived.
+
+    A batch rewrites every partition that it touches, so merging a backlog file by file
+    would rewrite the same partitions once for each file.
+    """
+    return spark.readStream.schema(schema).parquet(tables.stream_glob(source_dir, name))
 
 
 def run_to_end(query) -> None:
@@ -43,12 +44,12 @@ def replace_days(rows: DataFrame, touched: DataFrame, day: str, path: str) -> No
     """Replace the partitions of ``touched`` days in the table at ``path`` by ``rows``.
 
     One placeholder row per day, NULL but for the day, makes every touched partition be
-    replaced, so a day without rows is emptied.  Readers leave placeholders out.
+    replaced, so a day without rows is emptied.  Readers leave placeholders out.  Rows are
+    dealt by range first, so a task writes few files and a large day still fills several tasks.
     """
-    placeholders = touched.select(day)
-    rows.unionByName(placeholders, allowMissingColumns=True).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(day).parquet(path)
+    full = rows.unionByName(touched.select(day), allowMissingColumns=True)
+    dealt = full.repartitionByRange(day, *[c for c in full.columns if c != day])
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
 
 
 def stored_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

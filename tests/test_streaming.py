@@ -1,3 +1,4 @@
+import datetime as dt
 import time
 
 from pyspark.sql import functions as F
@@ -90,3 +91,24 @@ def test_resubmissions_that_blank_a_date_remove_its_scores(spark, data_dir, scra
     q.stop()
     after = spark.read.schema(jobs.SCORE_SCHEMA).parquet(f"{root}/scores").where(F.col("run_id").isNotNull()).count()
     assert before == 1 and after == 0
+
+
+def test_waiting_files_are_merged_in_one_batch(spark, scratch_dir):
+    src = f"{scratch_dir}/source"
+    spark.createDataFrame([("1.SH", dt.date(2010, 1, 1), None)], "instrument string, list_date date, delist_date date").write.parquet(f"{src}/instruments.parquet")
+    for day in (1, 2, 3):
+        delivery = {S.DATE: dt.date(2020, 1, 31), S.INSTRUMENT: "1.SH", S.LOADED_AT: dt.datetime(2020, 2, day), "pb": float(day)}
+        row = tuple(delivery.get(c) for c in S.PANEL_SCHEMA.fieldNames())
+        spark.createDataFrame([row], S.PANEL_SCHEMA).coalesce(1).write.mode("append").parquet(f"{src}/factor_panel.parquet")
+    query = jobs.start_panel_upsert(spark, src, f"{scratch_dir}/out")
+    jobs.run_to_end(query)
+    assert len({p["batchId"] for p in query.recentProgress if p["numInputRows"]}) == 1
+    assert [r["pb"] for r in store.load_result(spark, "clean_panel", f"{scratch_dir}/out", S.PANEL_SCHEMA).collect()] == [3.0]
+
+
+def test_replaced_days_have_few_files(spark, scratch_dir):
+    days = spark.range(4).select(F.date_add(F.lit(dt.date(2020, 1, 1)), F.col("id").cast("int")).alias("day"))
+    rows = days.crossJoin(spark.range(400).withColumnRenamed("id", "x")).repartition(16)
+    jobs.replace_days(rows, days, "day", f"{scratch_dir}/table")
+    assert len(spark.read.parquet(f"{scratch_dir}/table").inputFiles()) <= 12
+    assert spark.read.parquet(f"{scratch_dir}/table").where("x IS NOT NULL").count() == 1600
