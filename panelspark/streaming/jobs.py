@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelspark import schema as S
 from panelspark.operators import ingest, scores, sentiment
+from panelspark.plans.common import clean_panel
 from panelspark.plans.ingest_jobs import upsert_panel_batch
 from panelspark.sources import store, tables
 
@@ -91,15 +92,14 @@ def start_forecast_scores(spark: SparkSession, source_dir: str, root: str):
     complete pairs ends up with no score rows).
     """
     panel_root = f"{root}/panel"
-    clean, _ = ingest.clean_panel(tables.read_panel(spark, source_dir), tables.read_instruments(spark, source_dir))
-    store.save_result(clean, "clean_panel", panel_root)
+    store.save_result(clean_panel(spark, source_dir, [*S.TARGETS, S.MARKET_VALUE]), "clean_panel", panel_root)
     panel = store.load_result(spark, "clean_panel", panel_root)
     runs = tables.read_runs(spark, source_dir)
     fc_table = f"{root}/forecasts"
     fc_schema = S.FORECAST_SCHEMA
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        matched = ingest.match_forecasts(batch, runs, panel).persist()
+        matched = store.written(ingest.match_forecasts(batch, runs, panel))
         store.save_result(ingest.forecast_quarantine(matched), f"epoch-{epoch}", f"{root}/quarantine")
         kept = ingest.clean_forecasts(matched)
         store.upsert_latest(spark, fc_table, kept, FORECAST_KEY, ["created_at", "forecast_id"], S.DATE, fc_schema, f"epoch-{epoch}")
@@ -107,23 +107,7 @@ def start_forecast_scores(spark: SparkSession, source_dir: str, root: str):
         current = store.read_at(spark, fc_table, fc_schema).join(touched, S.DATE, "left_semi")
         pairs = ingest.forecast_pairs(ingest.match_forecasts(current, runs, panel))
         per_date = scores.scores_per_date(pairs, "y", "p", S.DATE, ["run_id"], missing="skip")
-        # One placeholder row per touched date makes every touched partition be
-        # replaced, so a date whose pairs all became incomplete is emptied.
-        placeholders = touched.select(
-            F.lit(None).cast("long").alias("run_id"),
-            F.lit(0).cast("long").alias("n_pairs"),
-            *[F.lit(None).cast("double").alias(m) for m in scores.METRICS],
-            S.DATE,
-        )
-        (
-            per_date.select("run_id", "n_pairs", *scores.METRICS, S.DATE)
-            .unionByName(placeholders)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(S.DATE)
-            .parquet(f"{root}/scores")
-        )
-        matched.unpersist()
+        replace_days(per_date.select("run_id", "n_pairs", *scores.METRICS, S.DATE), touched, S.DATE, f"{root}/scores")
 
     raw = read_stream(spark, source_dir, "forecasts", S.FORECAST_SCHEMA)
     return raw.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/_checkpoint").start()
