@@ -66,9 +66,7 @@ def start_panel_upsert(spark: SparkSession, source_dir: str, root: str):
     table = f"{root}/clean_panel"
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
         upsert_panel_batch(spark, table, batch, instruments, f"epoch-{epoch}", f"{root}/quarantine")
-        batch.unpersist()
 
     raw = read_stream(spark, source_dir, "factor_panel", S.PANEL_SCHEMA)
     return raw.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/_checkpoint").start()
