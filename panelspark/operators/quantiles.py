@@ -26,6 +26,11 @@ from pyspark.sql import functions as F
 
 from panelspark.sources.store import written
 
+# Every task sends one sketch per column and group to the task that merges them, and a sketch holds about
+# this many values.  Coarser sketches leave more values inside the brackets, which many tasks share.
+ACCURACY = 1_000
+
+
 def number(column: str) -> Column:
     """The column as a double, NaN and infinities as NULL."""
     return F.expr(f"if(abs(double(`{column}`)) < double('Infinity'), double(`{column}`), NULL)")
@@ -76,11 +81,13 @@ def _brackets(rows: DataFrame, by: list[str], targets: list, accuracy: int) -> D
             f"if(_n{value} > {accuracy} AND {fraction > margin}, _s{value}[{low}], double('-Infinity')) AS _low{i}",
             f"if(_n{value} > {accuracy} AND {fraction < 1 - margin}, _s{value}[{high}], double('Infinity')) AS _high{i}",
         ]
+    if not by:  # one task merges the sketches of all tasks, so their number must not grow with the rows
+        rows = rows.coalesce(3 * rows.sparkSession.sparkContext.defaultParallelism)
     return rows.groupBy(*by).agg(*aggs).selectExpr(*by, *out)
 
 
 def order_statistics(
-    df: DataFrame, by: Sequence[str], targets: dict[str, tuple[str, float, str]], accuracy: int = 20_000
+    df: DataFrame, by: Sequence[str], targets: dict[str, tuple[str, float, str]], accuracy: int = ACCURACY
 ) -> DataFrame:
     """Exact values at chosen sorted positions of columns within each group.
 
@@ -117,7 +124,7 @@ def order_statistics(
         return written(with_group_row(picked, found, by, "right").selectExpr(*by, *out))
 
 
-def quantiles(df: DataFrame, by: Sequence[str], probs: dict[str, tuple[str, float]], accuracy: int = 20_000) -> DataFrame:
+def quantiles(df: DataFrame, by: Sequence[str], probs: dict[str, tuple[str, float]], accuracy: int = ACCURACY) -> DataFrame:
     """Exact linearly interpolated quantiles of columns per group, one row per group.
 
     Quantile ``q`` of ``n`` sorted values sits at position ``q (n - 1)``

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.operators import outliers
-from panelspark.operators.quantiles import order_statistics, quantiles
+from panelspark.operators.quantiles import ACCURACY, _brackets, order_statistics, quantiles
 from panelspark.sources import store
 
 X = [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 9.0, 100.0, None]
@@ -106,3 +106,18 @@ def test_order_statistic_positions(spark):
     assert (r["first"], r["first_next"], r["last"], r["last_next"], r["beyond"], r["last_n"]) == (1.0, 2.0, 5.0, None, None, 5)
     empty = order_statistics(df.limit(0), [], targets).collect()[0]
     assert (empty["first"], empty["first_n"]) == (None, 0)
+
+
+def test_sketches_sent_to_one_task_are_small(spark):
+    rows = spark.range(0, 800_000, 1, 200).selectExpr("rand(3) AS x")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = _brackets(rows, [], [("x", 0.5, "")], ACCURACY)
+        assert found.collect()[0]["_n0"] == 800_000
+        node = found._jdf.queryExecution().executedPlan()
+        while not node.nodeName().startswith("Exchange"):
+            node = node.children().head()
+        assert node.metrics().apply("dataSize").value() < 2_500_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
