@@ -20,6 +20,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from panelspark.sources.store import written
 
 MONTHS = 36
 LEAST_MONTHS = 27
+STOCKS = 100  # whose windows a task holds at once
 TOLERANCE = 1e-16  # how far the dual function may lie below its maximum, as a share of it
 MOST_PASSES = 500
 
@@ -34,29 +37,46 @@ MOST_PASSES = 500
 def deviations(panel: DataFrame, date: str, key: str, change_pct: str) -> DataFrame:
     """Stocks that take part on each date: ``date, key, _v, _e``.
 
-    ``_e`` has one entry per month of the 36 that end with the date: the return less the stock's
-    mean, over ``sqrt(k - 1)`` for ``k`` known returns, and 0 where none is known.  A stock takes
-    part if at least 27 returns are known and not all are equal.  A stock's rows are as many as
-    the dates at most.
+    ``_e`` has one entry per month of the 36 that end with the date, the latest first: the return
+    less the stock's mean, over ``sqrt(k - 1)`` for ``k`` known returns, and 0 where none is known.
+    A stock takes part if at least 27 returns are known and not all are equal.  A stock's rows are
+    as many as the dates at most, so each stock's history is one row on the way.
     """
-    rows = panel.select(date, key, (F.col(change_pct) / 100).alias("_r"))
+    rows = panel.select(date, key, F.coalesce(F.col(change_pct) / 100, F.lit(float("nan"))).alias("_r"))
     # One row for each date: this single-partition window never holds more than the calendar.
     dates = panel.select(date).distinct().withColumn("_t", F.row_number().over(Window.orderBy(date)))
-    window = Window.partitionBy(key).orderBy("_t").rangeBetween(1 - MONTHS, 0)
-    known = F.when(F.col("_r").isNotNull(), F.struct("_t", "_r"))
-    held = rows.join(dates, date).select(
-        date,
-        key,
-        "_t",
-        F.count("_r").over(window).alias("_k"),
-        F.avg("_r").over(window).alias("_mean"),
-        (F.min("_r").over(window) < F.max("_r").over(window)).alias("_moves"),
-        F.map_from_entries(F.collect_list(known).over(window)).alias("_by_month"),
-    )
-    entry = "coalesce((_by_month[_t - i] - _mean) / sqrt(_k - 1), 0D)"
-    e = F.expr(f"transform(sequence(0, {MONTHS - 1}), i -> {entry})")
-    held = held.where((F.col("_k") >= LEAST_MONTHS) & F.col("_moves")).select(date, key, e.alias("_e"))
-    return held.select(date, key, F.expr("aggregate(_e, 0D, (s, x) -> s + x * x)").alias("_v"), "_e")
+    history = F.collect_list(F.struct("_t", date, "_r")).alias("_rows")
+    stocks = rows.join(F.broadcast(dates), date).groupBy(key).agg(history)
+    stocks = stocks.select(key, F.col("_rows._t").alias("_t"), F.col(f"_rows.{date}"), F.col("_rows._r").alias("_r"))
+    kinds = {c: panel.schema[c].dataType.simpleString() for c in (date, key)}
+    return stocks.mapInArrow(_windows, f"`{date}` {kinds[date]}, `{key}` {kinds[key]}, _v double, _e array<double>")
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``deviations`` from whole histories, a few stocks at a time."""
+    for batch in batches:
+        key, _, date, _ = batch.schema.names
+        for first in range(0, batch.num_rows, STOCKS):
+            keys, months, days, returns = batch.slice(first, STOCKS).columns
+            stock = np.repeat(np.arange(len(keys)), months.value_lengths().to_numpy())
+            t = months.flatten().to_numpy()
+            start = t.min()
+            by_month = np.full((len(keys), t.max() - start + MONTHS), np.nan)
+            cells = stock, t - start + MONTHS - 1
+            if len(np.unique(np.ravel_multi_index(cells, by_month.shape))) < len(t):
+                raise ValueError("a stock has more than one row on a date")
+            by_month[cells] = returns.flatten().to_numpy()
+            r = sliding_window_view(by_month, MONTHS, axis=1)[stock, t - start, ::-1]
+            known = ~np.isnan(r)
+            k = known.sum(axis=1)
+            moves = np.where(known, r, np.inf).min(axis=1) < np.where(known, r, -np.inf).max(axis=1)
+            own = np.flatnonzero((k >= LEAST_MONTHS) & moves)
+            r, known, k = r[own], known[own], k[own, None]
+            mean = np.where(known, r, 0).sum(axis=1, keepdims=True) / k
+            e = np.where(known, (r - mean) / np.sqrt(k - 1), 0)
+            lists = pa.ListArray.from_arrays(np.arange(len(own) + 1, dtype=np.int32) * MONTHS, e.ravel())
+            found = [days.flatten().take(pa.array(own)), keys.take(pa.array(stock[own])), pa.array((e**2).sum(axis=1)), lists]
+            yield pa.RecordBatch.from_arrays(found, [date, key, "_v", "_e"])
 
 
 @dataclass
@@ -132,7 +152,8 @@ def minimum_variance(panel: DataFrame, date: str, key: str, change_pct: str) ->
     found = [(day, s.point[:-1].tolist(), float(s.point[-1])) for day, s in searches.items()]
     kind = stocks.schema[date].dataType.simpleString()
     points = stocks.sparkSession.createDataFrame(found, f"`{date}` {kind}, _u array<double>, _a double")
+    # Points and totals have one row for each date, so no stock is shuffled for them.
     lean = F.expr("aggregate(zip_with(_e, _u, (x, y) -> x * y), 0D, (s, x) -> s + x)")
-    raw = stocks.join(points, date).select(date, key, (F.greatest(F.lit(0.0), F.col("_a") - lean) / F.col("_v")).alias("_w"))
+    raw = stocks.join(F.broadcast(points), date).select(date, key, (F.greatest(F.lit(0.0), F.col("_a") - lean) / F.col("_v")).alias("_w"))
     totals = raw.groupBy(date).agg(F.sum("_w").alias("_total"))
-    return raw.join(totals, date).select(date, key, (F.col("_w") / F.col("_total")).alias("weight"))
+    return raw.join(F.broadcast(totals), date).select(date, key, (F.col("_w") / F.col("_total")).alias("weight"))

@@ -58,6 +58,12 @@ def test_later_months_never_change_weights(spark, data_dir):
     assert minimum_variance(panel.limit(0), *S.KEY, "price_change_pct").count() == 0
 
 
+def test_stocks_are_not_shuffled_for_their_weights(spark, data_dir):
+    panel = clean_panel(spark, f"{data_dir}/sf0.001", ["price_change_pct"])
+    plan = minimum_variance(panel, *S.KEY, "price_change_pct")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_rows_odd_only_in_combination_are_found(spark):
     draw = np.random.default_rng(1)
     x = draw.standard_normal((3000, 4))
