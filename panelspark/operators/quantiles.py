@@ -10,9 +10,12 @@ Here a position is found in three passes over the wide rows:
 3. Only the values inside a bracket, ``8 / accuracy`` of all, are emitted; they
    are counted per distinct value and ranked by a running sum.
 
-Data of every size takes this one way.  The rows themselves are never
-shuffled, because brackets are inlined as literals or, for grouped quantiles,
-joined from a table with one row per group.
+The rows themselves are never shuffled, because brackets are inlined as
+literals or, for grouped quantiles, joined from a table with one row per group.
+
+A sketch of a small group is no smaller than its values.  Groups of at most
+``SMALL * accuracy`` rows are therefore counted first and their values sorted as
+arrays, whose size that limit bounds.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from panelspark.sources.store import written
 # Every task sends one sketch per column and group to the task that merges them, and a sketch holds about
 # this many values.  Coarser sketches leave more values inside the brackets, which many tasks share.
 ACCURACY = 1_000
+SMALL = 10
 
 
 def number(column: str) -> Column:
@@ -81,8 +85,8 @@ def _brackets(rows: DataFrame, by: list[str], targets: list, accuracy: int) -> D
             f"if(_n{value} > {accuracy} AND {fraction > margin}, _s{value}[{low}], double('-Infinity')) AS _low{i}",
             f"if(_n{value} > {accuracy} AND {fraction < 1 - margin}, _s{value}[{high}], double('Infinity')) AS _high{i}",
         ]
-    if not by:  # one task merges the sketches of all tasks, so their number must not grow with the rows
-        rows = rows.coalesce(3 * rows.sparkSession.sparkContext.defaultParallelism)
+    # One task merges a group's sketches of all tasks, so their number must not grow with the rows.
+    rows = rows.coalesce(3 * rows.sparkSession.sparkContext.defaultParallelism)
     return rows.groupBy(*by).agg(*aggs).selectExpr(*by, *out)
 
 
@@ -98,30 +102,54 @@ def order_statistics(
     ``name``, ``name_next`` (the value one position later) and ``name_n`` (the count).  Positions outside the
     values give NULL.
     """
-    by, names = list(by), list(targets)
+    by = list(by)
     columns = {c: f"_v{i}" for i, c in enumerate(dict.fromkeys(c for c, _, _ in targets.values()))}
-    wanted = [(columns[c], fraction, position) for c, fraction, position in targets.values()]
+    wanted = {name: (columns[c], fraction, position) for name, (c, fraction, position) in targets.items()}
     with held(df.select(*[F.col(f"`{k}`") for k in by], *[number(c).alias(v) for c, v in columns.items()])) as rows:
-        brackets = written(_brackets(rows, by, wanted, accuracy))
-        below = [F.expr(f"count_if({v} < _low{i}) AS _below{i}") for i, (v, _, _) in enumerate(wanted)]
-        counts = written(with_group_row(rows, brackets, by).groupBy(*by).agg(*below))
-        at = [f"bigint({position.format(n=f'_n{i}')}) - _below{i} AS _at{i}" for i, (_, _, position) in enumerate(wanted)]
-        found = written(with_group_row(brackets, counts, by).selectExpr(*brackets.columns, *at))
-        inside = ", ".join(
-            f"if({v} BETWEEN _low{i} AND _high{i}, struct({i} AS _target, {v} AS _x, bigint(_at{i}) AS _at), NULL)"
-            for i, (v, _, _) in enumerate(wanted)
-        )
-        values = with_group_row(rows, found, by).selectExpr(*by, f"inline(array_compact(array({inside})))")
-        counted = values.groupBy(*by, "_target", "_at", "_x").agg(F.count(F.lit(1)).alias("_count"))
-        ranked = counted.withColumn("_end", F.sum("_count").over(Window.partitionBy(*by, "_target").orderBy("_x")))
-        picks = [
-            F.expr(f"max(if(_target = {i} AND _at + {later} >= _end - _count AND _at + {later} < _end, _x, NULL)) AS {name}{suffix}")
-            for i, name in enumerate(names)
-            for later, suffix in enumerate(("", "_next"))
-        ]
-        picked = ranked.groupBy(*by).agg(*picks)
-        out = [c for i, n in enumerate(names) for c in (n, f"{n}_next", f"_n{i} AS {n}_n")]
-        return written(with_group_row(picked, found, by, "right").selectExpr(*by, *out))
+        if not by:
+            return _located(rows, by, wanted, accuracy)
+        sizes = written(rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_size")))
+        small = F.col("_size") <= SMALL * accuracy
+        found = written(_sorted(rows.join(sizes.where(small), by, "left_semi"), by, wanted))
+        large = sizes.where(~small)
+        if large.isEmpty():
+            return found
+        return found.unionByName(_located(rows.join(large, by, "left_semi"), by, wanted, accuracy))
+
+
+def _sorted(rows: DataFrame, by: list[str], wanted: dict) -> DataFrame:
+    """The output of ``order_statistics`` for small groups, whose values are sorted as arrays."""
+    arrays = [F.sort_array(F.collect_list(v)).alias(v) for v in dict.fromkeys(v for v, _, _ in wanted.values())]
+    out = []
+    for name, (v, _, position) in wanted.items():
+        at = f"int({position.format(n=f'size({v})')})"
+        out += [f"get({v}, {at}) AS {name}", f"get({v}, {at} + 1) AS {name}_next", f"bigint(size({v})) AS {name}_n"]
+    return rows.groupBy(*by).agg(*arrays).selectExpr(*by, *out)
+
+
+def _located(rows: DataFrame, by: list[str], targets: dict, accuracy: int) -> DataFrame:
+    """The output of ``order_statistics`` for groups of any size, by sketches, counts and the values between."""
+    names, wanted = list(targets), list(targets.values())
+    brackets = written(_brackets(rows, by, wanted, accuracy))
+    below = [F.expr(f"count_if({v} < _low{i}) AS _below{i}") for i, (v, _, _) in enumerate(wanted)]
+    counts = written(with_group_row(rows, brackets, by).groupBy(*by).agg(*below))
+    at = [f"bigint({position.format(n=f'_n{i}')}) - _below{i} AS _at{i}" for i, (_, _, position) in enumerate(wanted)]
+    found = written(with_group_row(brackets, counts, by).selectExpr(*brackets.columns, *at))
+    inside = ", ".join(
+        f"if({v} BETWEEN _low{i} AND _high{i}, struct({i} AS _target, {v} AS _x, bigint(_at{i}) AS _at), NULL)"
+        for i, (v, _, _) in enumerate(wanted)
+    )
+    values = with_group_row(rows, found, by).selectExpr(*by, f"inline(array_compact(array({inside})))")
+    counted = values.groupBy(*by, "_target", "_at", "_x").agg(F.count(F.lit(1)).alias("_count"))
+    ranked = counted.withColumn("_end", F.sum("_count").over(Window.partitionBy(*by, "_target").orderBy("_x")))
+    picks = [
+        F.expr(f"max(if(_target = {i} AND _at + {later} >= _end - _count AND _at + {later} < _end, _x, NULL)) AS {name}{suffix}")
+        for i, name in enumerate(names)
+        for later, suffix in enumerate(("", "_next"))
+    ]
+    picked = ranked.groupBy(*by).agg(*picks)
+    out = [c for i, n in enumerate(names) for c in (n, f"{n}_next", f"_n{i} AS {n}_n")]
+    return written(with_group_row(picked, found, by, "right").selectExpr(*by, *out))
 
 
 def quantiles(df: DataFrame, by: Sequence[str], probs: dict[str, tuple[str, float]], accuracy: int = ACCURACY) -> DataFrame:

@@ -121,3 +121,35 @@ def test_sketches_sent_to_one_task_are_small(spark):
         assert node.metrics().apply("dataSize").value() < 2_500_000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_grouped_sketches_sent_to_one_task_are_small(spark):
+    rows = spark.range(0, 800_000, 1, 200).selectExpr("1 AS g", "rand(3) AS x")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = _brackets(rows, ["g"], [("x", 0.5, "")], ACCURACY)
+        assert found.collect()[0]["_n0"] == 800_000
+        node = found._jdf.queryExecution().executedPlan()
+        while not node.nodeName().startswith("Exchange"):
+            node = node.children().head()
+        assert node.metrics().apply("dataSize").value() < 2_500_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_small_groups_need_no_sketches(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    pdf = pd.DataFrame({"g": np.repeat(["a", "b", "c"], [3, 900, 4000]), "x": rng.standard_t(2, 4903), "y": rng.random(4903).round(2)})
+    df = spark.createDataFrame(pdf)
+    probs = {"x10": ("x", 0.1), "x50": ("x", 0.5), "y50": ("y", 0.5)}
+    exp = np.column_stack([pdf.groupby("g")[c].quantile(q) for c, q in probs.values()])
+    mixed = quantiles(df, ["g"], probs, accuracy=100).toPandas().set_index("g").sort_index()
+    np.testing.assert_allclose(mixed, exp, rtol=1e-12)
+
+    def no_sketch(*args):
+        raise AssertionError("small groups were sketched")
+
+    monkeypatch.setattr("panelspark.operators.quantiles._brackets", no_sketch)
+    small = quantiles(df, ["g"], probs).toPandas().set_index("g").sort_index()
+    np.testing.assert_allclose(small, exp, rtol=1e-12)
