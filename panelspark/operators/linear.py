@@ -11,10 +11,11 @@ plain column expressions with the coefficients inlined as literals.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,15 +98,31 @@ class Gram:
 
 
 def gram_sums(df: DataFrame, by: Sequence[str], zcols: Sequence[str], target: str) -> DataFrame:
-    """Per group, in one row: the sums that determine every least-squares fit of ``target`` on ``zcols``."""
-    k = len(zcols)
-    z = [F.col(c) for c in zcols]
-    y = F.col(target)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("ys")]
-    aggs += [F.sum(z[i]).alias(f"s{i}") for i in range(k)]
-    aggs += [F.sum(z[i] * y).alias(f"y{i}") for i in range(k)]
-    aggs += [F.sum(z[i] * z[j]).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
-    return df.groupBy(*by).agg(*aggs)
+    """Per group, in one row: the sums that determine every least-squares fit of ``target`` on ``zcols``.
+
+    Each task adds up the products of its rows as matrices, one for each group it meets; NULLs add nothing.
+    """
+    by, k = list(by), len(zcols)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    names = ["n", "ys", *[f"s{i}" for i in range(k)], *[f"y{i}" for i in range(k)], *[f"p{i}_{j}" for i, j in pairs]]
+    # Rows and columns of a matrix: ones, the target, zcols.
+    cells = [(0, 0), (0, 1), *[(0, i + 2) for i in range(k)], *[(1, i + 2) for i in range(k)], *[(i + 2, j + 2) for i, j in pairs]]
+    first, second = np.array(cells).T
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict = {}
+        for batch in batches:
+            x = np.column_stack([np.ones(len(batch)), np.nan_to_num(batch.iloc[:, len(by) :].to_numpy(dtype=float))])
+            for group, at in batch.groupby(by, dropna=False).indices.items():
+                totals[group] = totals.get(group, 0) + x[at].T @ x[at]
+        if totals:
+            keys = pd.DataFrame([g if isinstance(g, tuple) else (g,) for g in totals], columns=by)
+            yield keys.join(pd.DataFrame([t[first, second] for t in totals.values()], columns=names))
+
+    kinds = [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in by]
+    values = [F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate([target, *zcols])]
+    parts = df.select(*by, *values).mapInPandas(partial, ", ".join([*kinds, *[f"{c} double" for c in names]]))
+    return parts.groupBy(*by).agg(*[F.sum(c).alias(c) for c in names])
 
 
 def as_gram(sums: Mapping[str, float], k: int) -> Gram:

@@ -71,6 +71,17 @@ def test_least_squares_and_ridge_match_numpy(spark):
     assert list(b2) == pytest.approx(list(ref2))
 
 
+def test_gram_sums_leave_each_task_as_one_row_per_group(spark):
+    rng = np.random.default_rng(4)
+    pdf = pd.DataFrame(rng.normal(size=(600, 3)), columns=["y", "z0", "z1"]).assign(w=np.arange(600) % 3)
+    sums = linear.gram_sums(spark.createDataFrame(pdf).repartition(4), ["w"], ["z0", "z1"], "y")
+    for r in sums.collect():
+        own = pdf[pdf["w"] == r["w"]]
+        got = [r["n"], r["ys"], r["s1"], r["y0"], r["p0_1"]]
+        assert got == pytest.approx([200, own["y"].sum(), own["z1"].sum(), own["z0"] @ own["y"], own["z0"] @ own["z1"]])
+    assert "MapInPandas" in sums._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lasso_satisfies_optimality(spark):
     df, z, y, cols = _design(spark)
     g = linear.gram(df, "w", cols, "y")[0]
