@@ -7,11 +7,12 @@ all rows that lies closest together, which the odd rows can't pull towards thems
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,7 @@ from panelspark.sources.store import written
 CLOSE = 0.002  # the search ends when a step changes distances by less than this share
 SINGULAR = 1e-12  # a covariance whose eigenvalues differ by more can't be inverted
 RANK_ACCURACY = 100_000
+RANKED_WHOLE = 5_000_000  # values of a group, over all columns, that one task may rank
 
 
 @F.pandas_udf(T.DoubleType())
@@ -29,11 +31,44 @@ def _normal_quantile(p: pd.Series) -> pd.Series:
     return p.map(NormalDist().inv_cdf)
 
 
-def normal_scores(rows: DataFrame, by: str, key: str, columns: Sequence[str]) -> DataFrame:
+def normal_scores(rows: DataFrame, by: str, key: str, columns: Sequence[str], whole: int = RANKED_WHOLE) -> DataFrame:
     """``by, key, _z``: the normal quantile of ``(rank - 0.5) / n`` of each column within ``by``.
 
-    Equal values share their mean rank.  No column may be NULL.  Distinct values are dealt by
-    range and counted on from one part to the next, so no group is ranked in one task.
+    Equal values share their mean rank.  No column may be NULL.  A group of at most ``whole`` values is
+    ranked as one array; the values of larger groups are dealt out, so that no task's work has no limit.
+    """
+    sizes = written(rows.groupBy(by).agg(F.count("*").alias("_size")))
+    small = F.col("_size") <= whole // len(columns)
+    kinds = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in (by, key))
+    scores = rows.select(by, key, *columns).join(sizes.where(small), by, "left_semi")
+    scores = scores.groupBy(by).applyInArrow(_array_scores(by, key, columns), f"{kinds}, _z array<double>")
+    large = sizes.where(~small)
+    if large.isEmpty():
+        return scores
+    return scores.union(_dealt_scores(rows.join(large, by, "left_semi"), by, key, columns))
+
+
+def _array_scores(by: str, key: str, columns: Sequence[str]) -> Callable[[pa.Table], pa.Table]:
+    """The output of ``normal_scores`` for one small group."""
+
+    def scores(group: pa.Table) -> pa.Table:
+        n, k = group.num_rows, len(columns)
+        ranks = pd.DataFrame({i: group[c].to_numpy() for i, c in enumerate(columns)}).rank().to_numpy()
+        twice = (2 * ranks).astype(int)  # mean ranks are whole or halves
+        used = np.flatnonzero(np.bincount(twice.ravel()))
+        quantile = np.zeros(2 * n + 1)
+        quantile[used] = [NormalDist().inv_cdf((r / 2 - 0.5) / n) for r in used.tolist()]
+        z = pa.ListArray.from_arrays(np.arange(0, n * k + 1, k, dtype=np.int32), quantile[twice].ravel())
+        return pa.table({by: group[by], key: group[key], "_z": z})
+
+    return scores
+
+
+def _dealt_scores(rows: DataFrame, by: str, key: str, columns: Sequence[str]) -> DataFrame:
+    """The output of ``normal_scores`` for groups of any size.
+
+    Distinct values are dealt by range and counted on from one part to the next, so no group is
+    ranked in one task.
     """
     cells = rows.select(by, key, F.posexplode(F.array(*columns)).alias("_i", "_x"))
     counted = cells.groupBy(by, "_i", "_x").agg(F.count("*").alias("_c"))

@@ -36,6 +36,6 @@ def panel_outlier_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Records that lack a factor are left out.
     """
-    rows = clean_panel(spark, source_dir, S.FACTORS).select(*S.KEY, *S.FACTORS).dropna()
-    found = joint_distances(store.written(rows), S.DATE, S.INSTRUMENT, S.FACTORS, TYPICAL_DISTANCE)
+    rows = store.written(clean_panel(spark, source_dir, S.FACTORS).select(*S.KEY, *S.FACTORS)).dropna()
+    found = joint_distances(rows, S.DATE, S.INSTRUMENT, S.FACTORS, TYPICAL_DISTANCE)
     return found.withColumn("outlier", F.col("distance") > ODD_DISTANCE)

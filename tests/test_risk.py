@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark import schema as S
-from panelspark.operators.joint_outliers import joint_distances
+from panelspark.operators.joint_outliers import joint_distances, normal_scores
 from panelspark.operators.min_variance import minimum_variance
 from panelspark.plans import backtest_jobs, quality_jobs
 from panelspark.plans.common import clean_panel
@@ -92,6 +92,20 @@ def test_rows_odd_only_in_combination_are_found(spark):
     assert joint_distances(df.limit(0), "day", "key", list("abcd"), 3.357).count() == 0
 
 
+def test_small_groups_are_ranked_whole_and_large_ones_dealt_out(spark):
+    x = np.round(np.random.default_rng(2).standard_normal((600, 2)), 1)
+    data = pd.DataFrame(x, columns=["a", "b"]).assign(day=np.where(np.arange(600) < 100, "small", "large"), key=np.arange(600))
+    df = spark.createDataFrame(data)
+    size = data.groupby("day")["key"].transform("size")
+    ranks = data.groupby("day")[["a", "b"]].rank()
+    want = ranks.sub(0.5).div(size, axis=0).map(NormalDist().inv_cdf).to_numpy()
+    for whole, mixed in ((1000, False), (200, True), (0, True)):
+        scores = normal_scores(df, "day", "key", ["a", "b"], whole)
+        np.testing.assert_allclose(np.stack(scores.toPandas().sort_values("key")["_z"].to_numpy()), want)
+        plan = scores._jdf.queryExecution().optimizedPlan().toString()
+        assert "FlatMapGroupsInArrow" in plan and ("Generate" in plan) == mixed  # values become rows in large groups only
+
+
 def test_every_complete_panel_record_gets_a_distance(spark, data_dir):
     source = f"{data_dir}/odd"
     got = quality_jobs.panel_outlier_rows(spark, source).toPandas()
