@@ -11,7 +11,7 @@ plain column expressions with the coefficients inlined as literals.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -47,21 +47,47 @@ class Prep:
         return self._by_window(lambda w: clip_value(F.col(f), *self.bounds[w].get(f, (None, None))))
 
     def z(self, f: str) -> Column:
-        def make(w):
-            m, s = self.mean[w].get(f), self.std[w].get(f)
-            if s == 0:  # a factor without spread after clipping carries nothing
-                return F.when(F.col(f).isNotNull(), F.lit(0.0))
-            lo, hi = self.bounds[w].get(f, (None, None))
-            return (clip_value(F.col(f), lo, hi) - F.lit(m)) / F.lit(s)
+        """One factor clipped and standardised; NULL stays NULL."""
+        one = Prep([f], self.window, self.bounds, self.mean, self.std)
+        return F.when(F.col(f).isNotNull(), one._standardised()[f"z_{f}"])
 
-        return self._by_window(make)
+    def _standardised(self) -> Column:
+        """A struct of all factors clipped and standardised."""
+        return _standardise(self)(F.col(self.window), *[F.col(f).cast("double") for f in self.factors])
 
     def design(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep`` columns plus ``z_<factor>`` for rows whose factors are all non-NULL."""
+        """``keep`` columns plus ``z_<factor>`` for rows whose factors are all non-NULL.
+
+        Factors are prepared as matrices: as SQL expressions, so many would be too long to be compiled.
+        """
         complete = F.lit(True)
         for f in self.factors:
             complete = complete & F.col(f).isNotNull()
-        return df.where(complete).select(*keep, *[self.z(f).alias(f"z_{f}") for f in self.factors])
+        return df.where(complete).select(*keep, self._standardised().alias("_z")).select(*keep, "_z.*")
+
+
+def _standardise(prep: Prep) -> Callable[..., Column]:
+    """A function of the window and all factors that clips and standardises; NULL for an unknown window."""
+    names = [f"z_{f}" for f in prep.factors]
+    limits = {}
+    for w, bounds in prep.bounds.items():
+        low, high = np.array([bounds.get(f, (None, None)) for f in prep.factors], dtype=float).T
+        mean, std = (np.array([part[w].get(f) for f in prep.factors], dtype=float) for part in (prep.mean, prep.std))
+        limits[w] = np.nan_to_num(low, nan=-np.inf), np.nan_to_num(high, nan=np.inf), mean, std
+
+    @F.pandas_udf(", ".join(f"`{c}` double" for c in names))
+    def standardised(window: pd.Series, *factors: pd.Series) -> pd.DataFrame:
+        x = np.column_stack(factors).astype(float)
+        x[~np.isfinite(x)] = np.nan
+        z = np.full(x.shape, np.nan)
+        for w, at in window.groupby(window).indices.items():
+            if w in limits:
+                low, high, mean, std = limits[w]
+                flat = std == 0  # a factor without spread after clipping carries nothing
+                z[at] = np.where(flat, 0.0, (np.clip(x[at], low, high) - mean) / np.where(flat, 1.0, std))
+        return pd.DataFrame(z, columns=names)
+
+    return standardised
 
 
 def fit_prep(train: DataFrame, factors: Sequence[str], window: str) -> Prep:

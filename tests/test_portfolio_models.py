@@ -82,6 +82,18 @@ def test_gram_sums_leave_each_task_as_one_row_per_group(spark):
     assert "MapInPandas" in sums._jdf.queryExecution().executedPlan().toString()
 
 
+def test_factors_of_several_windows_are_prepared_in_batches(spark):
+    prep = linear.Prep(["a", "b"], "w")
+    prep.bounds = {0: {"a": (0.0, 4.0), "b": (1.0, 1.0)}, 1: {"a": (None, None), "b": (0.0, 9.0)}}
+    prep.mean = {0: {"a": 2.0, "b": 1.0}, 1: {"a": 1.0, "b": 3.0}}
+    prep.std = {0: {"a": 2.0, "b": 0.0}, 1: {"a": 0.5, "b": 3.0}}
+    rows = [(1, 0, 9.0, 5.0), (2, 0, -9.0, 1.0), (3, 1, 9.0, 12.0), (4, 1, float("nan"), 3.0), (5, 2, 1.0, 1.0), (6, 0, None, 1.0)]
+    got = prep.design(spark.createDataFrame(rows, "id int, w int, a double, b double"), ["id"])
+    want = [(1, 1.0, 0.0), (2, -1.0, 0.0), (3, 16.0, 2.0), (4, None, 0.0), (5, None, None)]
+    assert sorted(tuple(r) for r in got.collect()) == want
+    assert "CASE WHEN" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_lasso_satisfies_optimality(spark):
     df, z, y, cols = _design(spark)
     g = linear.gram(df, "w", cols, "y")[0]
